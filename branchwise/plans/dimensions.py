@@ -89,3 +89,27 @@ def dim_customer(spark: SparkSession, bronze_dir: str, run_ts=DEFAULT_RUN_TS) ->
 def dim_account(spark: SparkSession, bronze_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Account dimension: every typed account row."""
     return accounts_dimension(typed(spark, bronze_dir, "tb_customer_account", run_ts), run_ts)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+REFERENCE_SQL = {
+    "dim_employee": "SELECT employee_id, branch_id, name, record_created_date_time FROM s_employee",
+    "dim_branch": """
+SELECT branch_id, f.branch_name, f.city, f.region, f.division, f.record_created_date_time
+FROM (SELECT branch_id, min(struct_pack(e := employee_id, branch_name := branch_name, city := city,
+             region := region, division := division,
+             record_created_date_time := record_created_date_time)) AS f
+      FROM s_employee GROUP BY branch_id)""",
+    "dim_customer": """
+SELECT f.customer_skey, customer_id, f.branch_id, f.employee_id, f.age, f.age_level, f.occupation, f.income,
+       f.income_level, f.record_created_date_time
+FROM (SELECT customer_id, min(struct_pack(a := account_id, customer_skey := customer_skey,
+             branch_id := branch_id, employee_id := employee_id, age := age, age_level := age_level,
+             occupation := occupation, income := income, income_level := income_level,
+             record_created_date_time := record_created_date_time)) AS f
+      FROM s_account GROUP BY customer_id)""",
+    "dim_account": """
+SELECT account_skey, account_id, customer_id, account_type, balance, account_open_date, account_end_date,
+       status, record_created_date_time FROM s_account""",
+}

@@ -810,7 +810,7 @@ FROM monthly m JOIN rwac r USING (branch_id, fin_year, fin_month)
 """
 
 _CUSTOMER_FIELDS = ", ".join(f"{c} := {c}" for c in CUSTOMER_VALUES)
-_CUSTOMER_BRANCH_SQL = f"""
+CUSTOMER_BRANCH_SQL = f"""
 cust AS (
   SELECT customer_id, min(struct_pack(a := account_id, {_CUSTOMER_FIELDS})).branch_id AS branch_id
   FROM s_account GROUP BY customer_id
@@ -827,10 +827,10 @@ bat AS (
   FROM acct_totals
 )"""
 
-BRANCH_ACCOUNT_TOTALS_SQL = f"WITH {_CUSTOMER_BRANCH_SQL} SELECT * FROM bat"
+BRANCH_ACCOUNT_TOTALS_SQL = f"WITH {CUSTOMER_BRANCH_SQL} SELECT * FROM bat"
 
 BRANCH_ACCOUNT_TOTALS_CORRECTED_SQL = f"""
-WITH {_CUSTOMER_BRANCH_SQL},
+WITH {CUSTOMER_BRANCH_SQL},
 opened AS (
   SELECT account_id, min(account_open_date) AS open_date,
          arg_min(customer_id, account_open_date) AS customer_id
@@ -850,7 +850,7 @@ FROM g
 """
 
 ACCOUNT_ENRICHED_SQL = f"""
-WITH {_CUSTOMER_BRANCH_SQL}
+WITH {CUSTOMER_BRANCH_SQL}
 SELECT a.account_skey, a.account_id, a.customer_id, c.branch_id, a.account_type, a.balance,
        a.account_open_date, a.account_end_date, a.status,
        year(a.account_open_date) AS acc_year, month(a.account_open_date) AS acc_month,
@@ -858,7 +858,7 @@ SELECT a.account_skey, a.account_id, a.customer_id, c.branch_id, a.account_type,
 FROM s_account a JOIN cust c USING (customer_id) JOIN bat b ON b.branch_id = c.branch_id
 """
 
-BRANCH_PERFORMANCE_SQL = _row_order_sql() + f""", {_CAPITAL_SQL}, {_CUSTOMER_BRANCH_SQL}, {_MONTHLY_SQL},
+BRANCH_PERFORMANCE_SQL = _row_order_sql() + f""", {_CAPITAL_SQL}, {CUSTOMER_BRANCH_SQL}, {_MONTHLY_SQL},
 inv AS (
   SELECT branch_id, year(investment_date) AS fin_year, month(investment_date) AS fin_month,
          CASE WHEN risk_weight_percent >= 50 THEN 'High Risk'
@@ -886,7 +886,7 @@ JOIN bat b ON b.branch_id = p.branch_id
 WHERE p.date IS NOT NULL
 """
 
-BRANCH_COMPARISON_SQL = _row_order_sql() + f""", {_CAPITAL_SQL}, {_CUSTOMER_BRANCH_SQL},
+BRANCH_COMPARISON_SQL = _row_order_sql() + f""", {_CAPITAL_SQL}, {CUSTOMER_BRANCH_SQL},
 branch AS (
   SELECT branch_id, min(struct_pack(e := employee_id, n := branch_name)).n AS branch_name
   FROM s_employee GROUP BY branch_id
@@ -903,7 +903,7 @@ FROM reach r LEFT JOIN branch b USING (branch_id)
 GROUP BY r.branch_id, b.branch_name, r.fin_year
 """
 
-BRANCH_COMPARISON_CORRECTED_SQL = _calendar_sql() + f""", {_RWA_CORRECTED_SQL}, {_CUSTOMER_BRANCH_SQL},
+BRANCH_COMPARISON_CORRECTED_SQL = _calendar_sql() + f""", {_RWA_CORRECTED_SQL}, {CUSTOMER_BRANCH_SQL},
 branch AS (
   SELECT branch_id, min(struct_pack(e := employee_id, n := branch_name)).n AS branch_name
   FROM s_employee GROUP BY branch_id

@@ -170,6 +170,17 @@ TYPED_CTE_NAMES = {
 }
 
 
+def duck_typed_expr(spec: TableSpec, c: str) -> str:
+    """DuckDB expression typing raw column ``c`` of ``spec`` (the column itself if untyped)."""
+    if c in spec.dates:
+        return _DUCK_DATE.format(c=c)
+    if c in spec.doubles:
+        return _DUCK_DOUBLE.format(c=c)
+    if c in spec.longs:
+        return _DUCK_LONG.format(c=c)
+    return c
+
+
 def _typed_select(spec: TableSpec) -> str:
     if not spec.columns:
         return f"SELECT * FROM {spec.name}"
@@ -201,6 +212,20 @@ def with_typed_tables(body: str) -> str:
     """
     ctes = [f"{cte} AS ({TYPED_TABLE_SQL[t]})" for t, cte in TYPED_CTE_NAMES.items() if cte in body]
     text = body.strip()
+    if not ctes:
+        return text
     if text[:4].upper() == "WITH":
         return "WITH " + ", ".join(ctes) + ", " + text[4:].lstrip()
     return ("WITH " + ", ".join(ctes) + " " + text) if ctes else text
+
+
+REFERENCE_SQL = {
+    "silver_branch_employee": "SELECT * FROM s_employee",
+    "silver_customer_account": "SELECT * FROM s_account",
+    "silver_financial_statement": "SELECT * FROM s_statement",
+    "silver_risk_weighted_asset": "SELECT * FROM s_investment",
+    "silver_feedback": "SELECT * FROM s_feedback",
+    "silver_complaint": "SELECT * FROM s_complaint",
+    "silver_customer_transaction": "SELECT * FROM s_transaction",
+    "silver_dim_date": "SELECT * FROM s_dim_date",
+}
