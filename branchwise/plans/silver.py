@@ -55,27 +55,49 @@ def type_table(raw: DataFrame, spec: TableSpec, run_ts=DEFAULT_RUN_TS) -> DataFr
     return out
 
 
-def cast_failures(raw: DataFrame, spec: TableSpec) -> dict[str, int]:
-    """Rows per cast column that would fail typing (one aggregation, no shuffle of rows)."""
+def failing_casts(raw: DataFrame, spec: TableSpec) -> DataFrame | None:
+    """One row per cast column: (table, column, rows that would fail typing).
+
+    A single aggregation over the table; None when nothing is cast.
+    """
     aggs = []
     for c in spec.doubles:
         bad = F.col(c).isNotNull() & ~is_decimal_text(c)
-        aggs.append(F.sum(bad.cast("long")).alias(c))
+        aggs.append(F.count(F.when(bad, 1)).alias(c))
     for c in spec.longs:
-        bad = F.col(c).isNull() | ~is_whole_text(c)
-        aggs.append(F.sum(F.coalesce(bad, F.lit(True)).cast("long")).alias(c))
+        bad = F.col(c).isNull() | ~F.coalesce(is_whole_text(c), F.lit(False))
+        aggs.append(F.count(F.when(bad, 1)).alias(c))
     if not aggs:
-        return {}
-    row = raw.agg(*aggs).collect()[0]
-    return {c: int(row[c] or 0) for c in row.asDict()}
+        return None
+    cols = list(spec.doubles) + list(spec.longs)
+    g = raw.agg(*aggs)
+    return g.select(F.explode(F.array(*[
+        F.struct(F.lit(spec.name).alias("table_name"), F.lit(c).alias("column_name"),
+                 F.col(c).alias("failing")) for c in cols
+    ])).alias("_f")).select("_f.*")
+
+
+def assert_all_castable(raws: dict[str, DataFrame], specs) -> None:
+    """Check every cast column of every table in one Spark job; raise on any failure."""
+    parts = []
+    for spec in specs:
+        require_columns(raws[spec.name], spec.required, spec.name)
+        f = failing_casts(raws[spec.name], spec)
+        if f is not None:
+            parts.append(f)
+    if not parts:
+        return
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    bad = report.where(F.col("failing") > 0).collect()
+    if bad:
+        detail = ", ".join(f"{r.table_name}.{r.column_name}: {r.failing} rows" for r in bad)
+        raise CastFailure(f"values silver typing cannot cast ({detail})")
 
 
 def assert_castable(raw: DataFrame, spec: TableSpec) -> None:
-    require_columns(raw, spec.required, spec.name)
-    failing = {c: n for c, n in cast_failures(raw, spec).items() if n}
-    if failing:
-        detail = ", ".join(f"{c}: {n} rows" for c, n in failing.items())
-        raise CastFailure(f"{spec.name} has values silver typing cannot cast ({detail})")
+    assert_all_castable({spec.name: raw}, [spec])
 
 
 def typed(spark: SparkSession, bronze_dir: str, table: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:

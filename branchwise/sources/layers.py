@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -25,11 +25,16 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-def replace_table(df: DataFrame, folder: str, table: str) -> str:
-    """Write ``df`` as the whole new content of ``table`` in ``folder``."""
+def replace_table(df: DataFrame, folder: str, table: str) -> int:
+    """Write ``df`` as the whole new content of ``table`` in ``folder``; returns its row count.
+
+    The count is observed while the rows are written, so it costs no
+    second pass over the data.
+    """
     path = table_path(folder, table)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    seen = Observation(f"rows_{table}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
 
 
 def run_token(run_ts) -> str:
@@ -51,8 +56,10 @@ class RunLog:
     """Completed steps of one run (one ``run_ts``), kept beside its outputs.
 
     A step is recorded only after its table has been written, so a run
-    that stopped part-way can be resumed by skipping recorded steps. The
-    log holds one tiny row per step.
+    that stopped part-way can be resumed by skipping recorded steps. Each
+    step is a one-row JSON data set in its own folder, so steps finishing
+    at the same time never share a commit directory, and recording a
+    step twice just replaces it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_ts):
@@ -68,7 +75,7 @@ class RunLog:
 
     def record(self, step: str, row_count: int) -> None:
         row = self.spark.createDataFrame([(step, int(row_count))], _LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self.path)
+        row.coalesce(1).write.mode("overwrite").json(f"{self.path}/{run_token(step)}")
 
 
 def stamp_literal(run_ts):
