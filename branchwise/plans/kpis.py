@@ -896,11 +896,14 @@ reach AS (
   FROM pm p JOIN cap c USING (branch_id, fin_year, fin_month)
   WHERE p.date IS NOT NULL AND p.branch_id IN (SELECT branch_id FROM bat)
 )
-SELECT r.branch_id, b.branch_name, r.fin_year,
-       arg_min(r.total_deposit, r.pos) AS total_deposit, arg_min(r.total_loan, r.pos) AS total_loan,
-       arg_min(r.capital_adequate_ratio, r.pos) AS capital_adequate_ratio
-FROM reach r LEFT JOIN branch b USING (branch_id)
-GROUP BY r.branch_id, b.branch_name, r.fin_year
+SELECT branch_id, branch_name, fin_year, f.total_deposit, f.total_loan, f.capital_adequate_ratio
+FROM (
+  SELECT r.branch_id, b.branch_name, r.fin_year,
+         min(struct_pack(p := r.pos, total_deposit := r.total_deposit, total_loan := r.total_loan,
+                         capital_adequate_ratio := r.capital_adequate_ratio)) AS f
+  FROM reach r LEFT JOIN branch b USING (branch_id)
+  GROUP BY r.branch_id, b.branch_name, r.fin_year
+)
 """
 
 BRANCH_COMPARISON_CORRECTED_SQL = _calendar_sql() + f""", {_RWA_CORRECTED_SQL}, {CUSTOMER_BRANCH_SQL},
