@@ -25,7 +25,7 @@ from branchwise import DEFAULT_RUN_TS
 from branchwise.functions.dates import calendar_month, calendar_year
 from branchwise.functions.labels import risk_class
 from branchwise.functions.numbers import round_half_even, safe_divide, sum_or_zero
-from branchwise.operators.ordinal import attach_offsets
+from branchwise.operators.relational import null_safe_join
 from branchwise.plans.dimensions import CUSTOMER_VALUES, branches, customer_branch, customer_first_row
 from branchwise.plans.silver import typed
 
@@ -143,6 +143,59 @@ def interest_margin(statements: DataFrame) -> DataFrame:
     )
 
 
+def _order_key() -> list[Column]:
+    """``STATEMENT_ORDER`` as struct fields whose ascending order puts nulls last."""
+    fields = []
+    for i, c in enumerate(STATEMENT_ORDER):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    return fields
+
+
+# How far back the as-written "previous year" figure looks, in rows.
+YEAR_BACK_ROWS = 12
+
+
+def statement_buckets(s: DataFrame) -> DataFrame:
+    """One row per (branch, year) bucket of the statement order.
+
+    Holds what rows need from outside their own bucket: the bucket's
+    offset in the global order (rows in all earlier buckets), the
+    measures of the previous bucket's last row, and ``_yb``, the year
+    sums of the row 12 positions before each of the bucket's first 12
+    ranks. That row lies at most 12 buckets back, so lags over the bucket
+    table find it. Built by one map-side combined aggregation; the only
+    unpartitioned window runs over this table, one row per branch-year.
+    """
+    last = F.max(F.struct(*_order_key(), *[F.col(m).alias(m) for m in MEASURES]))
+    b = s.groupBy("branch_id", "fin_year").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.when(F.col("fin_year").isNotNull(), F.struct(*[
+            F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in MEASURES])).alias("_ys"),
+        last.alias("_last"),
+    )
+    w = Window.orderBy(F.asc("branch_id"), F.asc_nulls_last("fin_year"))
+    back = range(1, YEAR_BACK_ROWS + 1)
+    # Rows in the j nearest earlier buckets, and those buckets' year sums.
+    reach, run = [], None
+    for j in back:
+        run = F.lag("_n", j).over(w) if run is None else run + F.lag("_n", j).over(w)
+        reach.append(run)
+    sums = [F.lag("_ys", j).over(w) for j in back]
+    year_back = []
+    for k in back:  # rank k looks 13 - k rows before the bucket's first row
+        distance = YEAR_BACK_ROWS + 1 - k
+        pick = None
+        for j in back:
+            pick = (F.when if pick is None else pick.when)(reach[j - 1] >= distance, sums[j - 1])
+        year_back.append(pick)
+    return b.select(
+        "branch_id", "fin_year",
+        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        *[F.lag(F.col("_last")[m]).over(w).alias(f"_pl_{m}") for m in MEASURES],
+        F.array(*year_back).alias("_yb"),
+    )
+
+
 def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
     """The five period measures by the original row-order formulas.
 
@@ -153,9 +206,12 @@ def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
     sum. The raw measures stay under their own names; the profit total
     is in ``_total_net_profit`` (callers rename it).
 
-    One exchange by (branch, year) feeds all windows: month and year
-    totals, the running sum and the in-bucket rank share it. The rank and
-    the running sum are taken in the same window so ties get one order.
+    The statement rows are shuffled once, by (branch, year): month and
+    year totals, the in-bucket rank, the running sums and the in-bucket
+    previous row all come from windows over that partitioning, taken in
+    one sort so ties get one order. Values that cross a bucket boundary
+    (the first row's previous row, the first twelve rows' year-back
+    figure) come from per-bucket tables joined on (branch, year).
     """
     s = with_calendar(statements, "date")
     has_date = F.col("fin_year").isNotNull()
@@ -164,6 +220,8 @@ def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
     ordered = year_w.orderBy(*_within_order())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    buckets = statement_buckets(s)
+
     totals = {}
     for m in MEASURES:
         totals[f"_cm_{m}"] = F.when(has_date, F.coalesce(F.sum(m).over(month_w), F.lit(0.0)))
@@ -172,28 +230,44 @@ def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
     ranks = {"_rank": F.row_number().over(ordered)}
     for m in MEASURES:
         ranks[f"_cy_{m}"] = F.sum(f"_cm_{m}").over(running)
+        ranks[f"_lag_{m}"] = F.lag(m).over(ordered)
     s = s.withColumns(ranks)
 
-    s = attach_offsets(
-        s, ["branch_id", "fin_year"], [F.asc("branch_id"), F.asc_nulls_last("fin_year")]
-    )
-    s = s.withColumn("pos", F.col("_offset") + F.col("_rank") - 1).drop("_offset", "_rank")
-
-    previous = s.select((F.col("pos") + 1).alias("pos"), *[F.col(m).alias(f"_pm_{m}") for m in MEASURES])
-    year_back = s.select(
-        (F.col("pos") + 12).alias("pos"), *[F.col(f"_ys_{m}").alias(f"_py_{m}") for m in MEASURES]
-    )
-    j = s.join(previous, "pos", "left").join(year_back, "pos", "left")
+    j = null_safe_join(s, buckets, ["branch_id", "fin_year"], "inner")
 
-    out = {}
+    out = {"pos": F.col("_off") + F.col("_rank") - 1}
+    first = F.col("_rank") == 1
+    near = F.col("_rank") <= YEAR_BACK_ROWS
+    picked = F.element_at(F.col("_yb"), F.least(F.col("_rank"), F.lit(YEAR_BACK_ROWS)).cast("int"))
     for m, cm, cy, pm, py, tot in PERIOD_COLUMNS:
+        year_back_sum = F.coalesce(F.when(near, picked[m]).otherwise(F.col(f"_ys_{m}")), F.lit(0.0))
         out[cm] = F.col(f"_cm_{m}")
         out[cy] = F.col(f"_cy_{m}")
-        out[pm] = F.col(f"_pm_{m}")
-        out[py] = F.coalesce(F.col(f"_py_{m}"), F.lit(0.0))
-        out["_total_" + m if tot == m else tot] = F.col(f"_cy_{m}") + F.coalesce(F.col(f"_py_{m}"), F.lit(0.0))
-    helpers = [c for c in j.columns if c.startswith(("_cm_", "_ys_", "_cy_", "_pm_", "_py_"))]
-    return j.withColumns(out).drop(*helpers)
+        out[pm] = F.when(first, F.col(f"_pl_{m}")).otherwise(F.col(f"_lag_{m}"))
+        out[py] = year_back_sum
+        out["_total_" + m if tot == m else tot] = F.col(f"_cy_{m}") + year_back_sum
+    helpers = [c for c in j.columns if c.startswith(("_cm_", "_ys_", "_cy_", "_lag_", "_pl_"))]
+    return j.withColumns(out).drop(*helpers, "_off", "_rank", "_yb")
+
+
+def with_month_capital(rows: DataFrame, rwa: DataFrame) -> DataFrame:
+    """Add the month's as-written capital ratio to dated period-measure rows.
+
+    In closed form, (P + K) / (f * R): the original sums over the
+    statement-by-investment join, f statement rows times r investments;
+    r cancels. f, P (profit totals) and K (cash) are month windows over
+    the rows' own (branch, year) partitioning, R comes from the month
+    table, and months without investments drop out (inner join).
+    """
+    month_w = Window.partitionBy(*MONTH_KEYS)
+    r = rows.where(F.col("fin_year").isNotNull()).withColumns({
+        "_f": F.count(F.lit(1)).over(month_w),
+        "_p": F.coalesce(F.sum("_total_net_profit").over(month_w), F.lit(0.0)),
+        "_k": F.coalesce(F.sum("cash_balance").over(month_w), F.lit(0.0)),
+    })
+    j = r.join(rwa.select(*MONTH_KEYS, "risk_weighted_asset"), MONTH_KEYS, "inner")
+    ratio = safe_divide(F.col("_p") + F.col("_k"), F.col("_f") * F.col("risk_weighted_asset"))
+    return j.withColumn("capital_adequate_ratio", ratio).drop("_f", "_p", "_k")
 
 
 def _period_select(df: DataFrame) -> DataFrame:
@@ -391,11 +465,9 @@ def performance_mart(statements: DataFrame, investments: DataFrame, accounts: Da
     is computed per branch-month first; the single fan-out join with the
     investments then only copies values.
     """
-    rows = period_measures_by_row_order(statements).where(F.col("fin_year").isNotNull())
-    rwa = risk_weighted_by_month(investments)
+    rows = period_measures_by_row_order(statements)
+    rows = with_month_capital(rows, risk_weighted_by_month(investments))
     ldr = loan_to_deposit_by_month(statements).select(*MONTH_KEYS, "loan_to_deposit_ratio")
-    capital = capital_ratio_by_month(rows, rwa)
-    month = capital.join(ldr, MONTH_KEYS, "inner")
     totals = account_totals_by_branch(accounts)
 
     net_income = F.col("interest_income") - F.col("interest_expense")
@@ -406,7 +478,7 @@ def performance_mart(statements: DataFrame, investments: DataFrame, accounts: Da
     ).select(*MONTH_KEYS, "risk_classification")
 
     j = (
-        rows.join(month, MONTH_KEYS, "inner")
+        rows.join(ldr, MONTH_KEYS, "inner")
         .join(totals, "branch_id", "inner")
         .join(inv, MONTH_KEYS, "inner")
     )
@@ -423,15 +495,11 @@ def comparison_by_branch_year(statements: DataFrame, investments: DataFrame,
     those that reach the mart; found with a min over (position, values)
     on statement rows, before any fan-out.
     """
-    rows = period_measures_by_row_order(statements).where(F.col("fin_year").isNotNull())
-    rwa = risk_weighted_by_month(investments)
-    capital = capital_ratio_by_month(rows, rwa)
-    ldr = loan_to_deposit_by_month(statements).select(*MONTH_KEYS)
+    rows = with_month_capital(period_measures_by_row_order(statements), risk_weighted_by_month(investments))
     totals = account_totals_by_branch(accounts).select("branch_id")
-    # A month reaches the mart when it has a capital ratio, which needs
-    # at least one dated investment.
-    reach = (rows.join(capital.join(ldr, MONTH_KEYS, "inner"), MONTH_KEYS, "inner")
-             .join(totals, "branch_id", "left_semi"))
+    # A row reaches the mart when its month has a capital ratio (so at least
+    # one dated investment) and its branch has accounts.
+    reach = rows.join(totals, "branch_id", "left_semi")
     first = reach.groupBy("branch_id", "fin_year").agg(
         F.min(F.struct("pos", "total_deposit", "total_loan", "capital_adequate_ratio")).alias("_f")
     )
