@@ -175,25 +175,26 @@ def statement_buckets(s: DataFrame) -> DataFrame:
     )
     w = Window.orderBy(F.asc("branch_id"), F.asc_nulls_last("fin_year"))
     back = range(1, YEAR_BACK_ROWS + 1)
-    # Rows in the j nearest earlier buckets, and those buckets' year sums.
-    reach, run = [], None
-    for j in back:
-        run = F.lag("_n", j).over(w) if run is None else run + F.lag("_n", j).over(w)
-        reach.append(run)
-    sums = [F.lag("_ys", j).over(w) for j in back]
-    year_back = []
-    for k in back:  # rank k looks 13 - k rows before the bucket's first row
-        distance = YEAR_BACK_ROWS + 1 - k
-        pick = None
-        for j in back:
-            pick = (F.when if pick is None else pick.when)(reach[j - 1] >= distance, sums[j - 1])
-        year_back.append(pick)
-    return b.select(
+    # One window pass: offsets, the previous bucket's last row, and the sizes
+    # and year sums of the 12 nearest earlier buckets as plain columns.
+    lagged = b.select(
         "branch_id", "fin_year",
         F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         *[F.lag(F.col("_last")[m]).over(w).alias(f"_pl_{m}") for m in MEASURES],
-        F.array(*year_back).alias("_yb"),
-    )
+        *[F.lag("_n", j).over(w).alias(f"_n{j}") for j in back],
+        *[F.lag("_ys", j).over(w).alias(f"_s{j}") for j in back],
+    )
+    # For rank k the target lies 13 - k rows before the bucket: in the first
+    # earlier bucket j whose cumulative size reaches that distance.
+    sizes = ", ".join(f"_n{j}" for j in back)
+    sums = ", ".join(f"_s{j}" for j in back)
+    year_back = F.expr(
+        f"transform(sequence(1, {YEAR_BACK_ROWS}), k -> element_at(array({sums}), CAST(nullif(array_position("
+        f"transform(sequence(1, {YEAR_BACK_ROWS}), j -> coalesce(aggregate(slice(array({sizes}), 1, j), 0L, "
+        f"(acc, x) -> acc + x) >= {YEAR_BACK_ROWS} + 1 - k, false)), true), 0) AS INT)))"
+    )
+    return lagged.select(
+        "branch_id", "fin_year", "_off", *[f"_pl_{m}" for m in MEASURES], year_back.alias("_yb"))
 
 
 def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
