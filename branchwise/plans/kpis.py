@@ -156,36 +156,48 @@ YEAR_BACK_ROWS = 12
 
 
 def statement_buckets(s: DataFrame) -> DataFrame:
-    """One row per (branch, year) bucket of the statement order.
+    """One row per (branch, year, month) bucket of the statement order.
 
     Holds what rows need from outside their own bucket: the bucket's
-    offset in the global order (rows in all earlier buckets), the
-    measures of the previous bucket's last row, and ``_yb``, the year
-    sums of the row 12 positions before each of the bucket's first 12
-    ranks. That row lies at most 12 buckets back, so lags over the bucket
-    table find it. Built by one map-side combined aggregation; the only
-    unpartitioned window runs over this table, one row per branch-year.
+    offset in the global order (rows in all earlier buckets), its month
+    totals, the running-year total of the branch-year's earlier months,
+    the year totals, the measures of the previous bucket's last row, and
+    ``_yb``, the year totals of the row 12 positions before each of the
+    bucket's first 12 ranks. That row lies at most 12 buckets back, so
+    lags over the bucket table find it. Built by one map-side combined
+    aggregation; the only unpartitioned window runs over this table, one
+    row per branch-month.
     """
+    dated = F.col("fin_year").isNotNull()
     last = F.max(F.struct(*_order_key(), *[F.col(m).alias(m) for m in MEASURES]))
-    b = s.groupBy("branch_id", "fin_year").agg(
+    b = s.groupBy(*MONTH_KEYS).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.when(F.col("fin_year").isNotNull(), F.struct(*[
-            F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in MEASURES])).alias("_ys"),
+        *[F.when(dated, F.coalesce(F.sum(m), F.lit(0.0))).alias(f"_cm_{m}") for m in MEASURES],
         last.alias("_last"),
     )
-    w = Window.orderBy(F.asc("branch_id"), F.asc_nulls_last("fin_year"))
+    # Year totals and the earlier months' share share one ordered window.
+    year = Window.partitionBy("branch_id", "fin_year").orderBy("fin_month")
+    whole = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = year.rowsBetween(Window.unboundedPreceding, -1)
+    b = b.select(
+        "*",
+        F.struct(*[F.sum(f"_cm_{m}").over(whole).alias(m) for m in MEASURES]).alias("_ys"),
+        *[F.coalesce(F.sum(F.col(f"_cm_{m}") * F.col("_n")).over(earlier), F.lit(0.0)).alias(f"_cy0_{m}")
+          for m in MEASURES],
+    )
+    w = Window.orderBy(F.asc("branch_id"), F.asc_nulls_last("fin_year"), F.asc_nulls_last("fin_month"))
     back = range(1, YEAR_BACK_ROWS + 1)
     # One window pass: offsets, the previous bucket's last row, and the sizes
     # and year sums of the 12 nearest earlier buckets as plain columns.
     lagged = b.select(
-        "branch_id", "fin_year",
+        *MONTH_KEYS, "_ys", *[f"_cm_{m}" for m in MEASURES], *[f"_cy0_{m}" for m in MEASURES],
         F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         *[F.lag(F.col("_last")[m]).over(w).alias(f"_pl_{m}") for m in MEASURES],
         *[F.lag("_n", j).over(w).alias(f"_n{j}") for j in back],
         *[F.lag("_ys", j).over(w).alias(f"_s{j}") for j in back],
     )
-    # For rank k the target lies 13 - k rows before the bucket: in the first
-    # earlier bucket j whose cumulative size reaches that distance.
+    # For rank k the target lies 13 - k rows before the bucket's first row: in
+    # the first earlier bucket j whose cumulative size reaches that distance.
     sizes = ", ".join(f"_n{j}" for j in back)
     sums = ", ".join(f"_s{j}" for j in back)
     year_back = F.expr(
@@ -194,7 +206,8 @@ def statement_buckets(s: DataFrame) -> DataFrame:
         f"(acc, x) -> acc + x) >= {YEAR_BACK_ROWS} + 1 - k, false)), true), 0) AS INT)))"
     )
     return lagged.select(
-        "branch_id", "fin_year", "_off", *[f"_pl_{m}" for m in MEASURES], year_back.alias("_yb"))
+        *MONTH_KEYS, "_off", "_ys", *[f"_cm_{m}" for m in MEASURES], *[f"_cy0_{m}" for m in MEASURES],
+        *[f"_pl_{m}" for m in MEASURES], year_back.alias("_yb"))
 
 
 def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
@@ -207,48 +220,34 @@ def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
     sum. The raw measures stay under their own names; the profit total
     is in ``_total_net_profit`` (callers rename it).
 
-    The statement rows are shuffled once, by (branch, year): month and
-    year totals, the in-bucket rank, the running sums and the in-bucket
-    previous row all come from windows over that partitioning, taken in
-    one sort so ties get one order. Values that cross a bucket boundary
-    (the first row's previous row, the first twelve rows' year-back
-    figure) come from per-bucket tables joined on (branch, year).
+    The statement rows are shuffled once, by (branch, year, month), and
+    ranked within that bucket in one sort, which also gives the in-bucket
+    previous row. The running year total is the earlier months' share
+    (month total times rows, from the bucket table) plus this month's
+    total times the row's rank. Values that cross a bucket boundary (the
+    first row's previous row, the first twelve rows' year-back figure)
+    come from the per-bucket table, joined once on the bucket key.
     """
-    s = with_calendar(statements, "date")
-    has_date = F.col("fin_year").isNotNull()
-    month_w = Window.partitionBy("branch_id", "fin_year", "fin_month")
-    year_w = Window.partitionBy("branch_id", "fin_year")
-    ordered = year_w.orderBy(*_within_order())
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    buckets = statement_buckets(s)
-
-    totals = {}
-    for m in MEASURES:
-        totals[f"_cm_{m}"] = F.when(has_date, F.coalesce(F.sum(m).over(month_w), F.lit(0.0)))
-        totals[f"_ys_{m}"] = F.when(has_date, F.coalesce(F.sum(m).over(year_w), F.lit(0.0)))
-    s = s.withColumns(totals)
-    ranks = {"_rank": F.row_number().over(ordered)}
-    for m in MEASURES:
-        ranks[f"_cy_{m}"] = F.sum(f"_cm_{m}").over(running)
-        ranks[f"_lag_{m}"] = F.lag(m).over(ordered)
-    s = s.withColumns(ranks)
-
-    j = null_safe_join(s, buckets, ["branch_id", "fin_year"], "inner")
+    base = with_calendar(statements, "date")
+    ordered = Window.partitionBy(*MONTH_KEYS).orderBy(*_within_order())
+    s = base.withColumns({"_rank": F.row_number().over(ordered),
+                          **{f"_lag_{m}": F.lag(m).over(ordered) for m in MEASURES}})
+    j = null_safe_join(s, statement_buckets(base), MONTH_KEYS, "inner")
 
     out = {"pos": F.col("_off") + F.col("_rank") - 1}
     first = F.col("_rank") == 1
     near = F.col("_rank") <= YEAR_BACK_ROWS
     picked = F.element_at(F.col("_yb"), F.least(F.col("_rank"), F.lit(YEAR_BACK_ROWS)).cast("int"))
     for m, cm, cy, pm, py, tot in PERIOD_COLUMNS:
-        year_back_sum = F.coalesce(F.when(near, picked[m]).otherwise(F.col(f"_ys_{m}")), F.lit(0.0))
+        running = F.col(f"_cy0_{m}") + F.col(f"_cm_{m}") * F.col("_rank")
+        year_back_sum = F.coalesce(F.when(near, picked[m]).otherwise(F.col("_ys")[m]), F.lit(0.0))
         out[cm] = F.col(f"_cm_{m}")
-        out[cy] = F.col(f"_cy_{m}")
+        out[cy] = running
         out[pm] = F.when(first, F.col(f"_pl_{m}")).otherwise(F.col(f"_lag_{m}"))
         out[py] = year_back_sum
-        out["_total_" + m if tot == m else tot] = F.col(f"_cy_{m}") + year_back_sum
-    helpers = [c for c in j.columns if c.startswith(("_cm_", "_ys_", "_cy_", "_lag_", "_pl_"))]
-    return j.withColumns(out).drop(*helpers, "_off", "_rank", "_yb")
+        out["_total_" + m if tot == m else tot] = running + year_back_sum
+    helpers = [c for c in j.columns if c.startswith(("_cm_", "_cy0_", "_lag_", "_pl_"))]
+    return j.withColumns(out).drop(*helpers, "_off", "_rank", "_yb", "_ys")
 
 
 def with_month_capital(rows: DataFrame, rwa: DataFrame) -> DataFrame:
