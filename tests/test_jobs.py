@@ -138,3 +138,5 @@ def test_jdbc_overwrite_never_appends(spark, data_root):
     back = layer.read(spark, "STATEMENT", partition_column="date", num_partitions=3)
     assert back.rdd.getNumPartitions() == 3
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    dates = layer.read_query(spark, 'SELECT "date" FROM STATEMENT')
+    assert dates.count() == df.count()
