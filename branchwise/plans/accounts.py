@@ -85,7 +85,9 @@ def merge_account_versions(spark: SparkSession, target_dir: str, versions: DataF
         merged = latest_versions(current.unionByName(incoming))
     else:
         merged = incoming
-    merged.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/version={number + 1}")
+    # A failed attempt leaves only uncommitted files, so appending the new
+    # version never mixes with a partial one and never deletes anything.
+    merged.write.mode("append").parquet(f"{target_dir.rstrip('/')}/version={number + 1}")
     return number + 1
 
 

@@ -7,8 +7,9 @@
   transaction id counts once however often it is re-delivered
   (streaming deduplication state), and late rows are never dropped: no
   watermark, so the result does not depend on arrival order. Each
-  micro-batch replaces the totals table with the complete result, which
-  makes a replayed batch harmless.
+  micro-batch writes the branch-days it changed into its own
+  ``batch=<id>`` folder (a replayed batch rewrites only that folder), and
+  ``read_daily_totals`` takes each branch-day's latest value.
 * ``load_new_transactions`` is the batch form: it appends only ids not yet
   in the target, each load in its own ``load=<token>`` partition, so a
   rerun or a restart of the same load rewrites only its own rows.
@@ -75,19 +76,29 @@ def daily_totals(typed_rows: DataFrame) -> DataFrame:
 def start_daily_totals_stream(spark: SparkSession, source_dir: str, totals_path: str, checkpoint: str,
                               file_glob: str | None = None, available_now: bool = True,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``totals_path`` equal to the daily totals over every file seen so far."""
+    """Keep the daily totals at ``totals_path`` current over every file seen so far."""
     raw = read_transaction_stream(spark, source_dir, file_glob, max_files_per_trigger)
     totals = daily_totals(type_table(raw, CUSTOMER_TRANSACTION))
+    root = totals_path.rstrip("/")
 
-    def replace_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_path)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(replace_totals)
+    writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def read_daily_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """Current daily totals: each branch-day's row from the latest batch that changed it."""
+    batches = spark.read.parquet(totals_path)
+    latest = batches.groupBy("branch_id", "transaction_date").agg(
+        F.max(F.struct("batch", "transactions", "amount_total", "charges_total")).alias("_l"))
+    return latest.select("branch_id", "transaction_date", "_l.transactions", "_l.amount_total",
+                         "_l.charges_total")
+
+
 def load_new_transactions(spark: SparkSession, raw: DataFrame, target_dir: str,
                           run_ts=DEFAULT_RUN_TS) -> int:
     """Append the typed rows of ``raw`` whose transaction id the target lacks.
@@ -131,7 +142,7 @@ def stream_branch_daily_totals(spark: SparkSession, bronze_dir: str) -> DataFram
     q = start_daily_totals_stream(spark, bronze_dir, f"{root}/branch_daily_totals", f"{root}/_checkpoint",
                                   file_glob="tb_customer_transaction*.parquet")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/branch_daily_totals")
+    return read_daily_totals(spark, f"{root}/branch_daily_totals")
 
 
 def incremental_load_transactions(spark: SparkSession, bronze_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:

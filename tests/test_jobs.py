@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from branchwise import DEFAULT_RUN_TS
 from branchwise.plans import jobs
 from branchwise.plans.seeds import BRANCH_SEED_HEADER, load_seeds
 from branchwise.plans.silver import CastFailure
@@ -65,10 +66,14 @@ def test_rerun_and_restart_equal_one_uninterrupted_run(spark, data_root, scratch
     first = {(r.layer, r.table_name): r.row_count for r in jobs.bronze_to_gold(spark, raw, clean).collect()}
     assert first[("silver", "tb_customer_transaction")] == spark.read.parquet(
         f"{raw}/tb_customer_transaction.parquet").count()
-    before = {t: table_rows(spark, f"{clean}/gold", t) for t in GOLD_TABLES}
+    clean_gold = jobs.RunFolders.for_run(clean, DEFAULT_RUN_TS).gold
+    before = {t: table_rows(spark, clean_gold, t) for t in GOLD_TABLES}
     again = {(r.layer, r.table_name): r.row_count for r in jobs.bronze_to_gold(spark, raw, clean).collect()}
     assert again == first
-    assert {t: table_rows(spark, f"{clean}/gold", t) for t in GOLD_TABLES} == before
+    assert {t: table_rows(spark, clean_gold, t) for t in GOLD_TABLES} == before
+    # Another load time gets its own folder; the first run's tables stay as they were.
+    jobs.build_silver(spark, raw, f"{clean}/other/silver", f"{clean}/other/exports", "2025-02-01 00:00:00")
+    assert {t: table_rows(spark, clean_gold, t) for t in GOLD_TABLES} == before
 
     stopped = f"{scratch}/stopped"
     real = jobs.replace_table
@@ -85,9 +90,10 @@ def test_rerun_and_restart_equal_one_uninterrupted_run(spark, data_root, scratch
     resumed = {(r.layer, r.table_name): r.row_count
                for r in jobs.restart_bronze_to_gold(spark, raw, stopped).collect()}
     assert resumed == first
-    assert {t: table_rows(spark, f"{stopped}/gold", t) for t in GOLD_TABLES} == before
-    exported = read_indexed_csv(spark, f"{stopped}/exports/gold/{jobs.PERFORMANCE_EXPORT}",
-                                read_table(spark, f"{stopped}/gold", "tb_branch_performance").schema)
+    stopped_run = jobs.RunFolders.for_run(stopped, DEFAULT_RUN_TS)
+    assert {t: table_rows(spark, stopped_run.gold, t) for t in GOLD_TABLES} == before
+    exported = read_indexed_csv(spark, f"{stopped_run.gold_exports}/{jobs.PERFORMANCE_EXPORT}",
+                                read_table(spark, stopped_run.gold, "tb_branch_performance").schema)
     assert exported.count() == first[("gold", "tb_branch_performance")]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from branchwise.streaming.transactions import (
     RAW_TRANSACTION_SCHEMA,
     load_new_transactions,
+    read_daily_totals,
     read_loaded_transactions,
     start_daily_totals_stream,
     start_silver_stream,
@@ -58,7 +59,7 @@ def test_daily_totals_count_ids_once_and_keep_late_rows(spark, scratch):
     drop_file(spark, BATCHES[2], src, "f2", scratch)
     start_daily_totals_stream(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
     got = {(r.branch_id, str(r.transaction_date)): (r.transactions, r.amount_total, r.charges_total)
-           for r in spark.read.parquet(out).collect()}
+           for r in read_daily_totals(spark, out).collect()}
     assert got == {
         ("B_1", "2024-01-01"): (3, 17.5, 0.0),
         ("B_1", "2024-01-02"): (1, 0.0, 0.0),
