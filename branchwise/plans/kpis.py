@@ -1,14 +1,14 @@
 """Branch KPIs: period measures, ratios, risk, capital adequacy, account totals.
 
 Two families live here. The *as-written* KPIs reproduce the bank's
-original formulas exactly, including the ones whose result differs from
+established formulas exactly, including the ones whose result differs from
 what the column name suggests (running sums over month totals, a
 "previous month" taken from the previous row of the whole table, a
 risk-weighted asset that multiplies two sums, account totals that run
 over branches). The *corrected* KPIs compute what the names intend, by
 calendar within each branch.
 
-The original formulas depend on row order; here that order is an
+The as-written formulas depend on row order; here that order is an
 explicit input (``STATEMENT_ORDER``), and global positions are computed
 per branch-year bucket (see ``branchwise.operators.ordinal``), so no
 step funnels the table through one task. Aggregates are always taken
@@ -211,7 +211,7 @@ def statement_buckets(s: DataFrame) -> DataFrame:
 
 
 def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
-    """The five period measures by the original row-order formulas.
+    """The five period measures by the as-written row-order formulas.
 
     Returns every statement row with fin_year, fin_month, its global
     position ``pos`` in ``STATEMENT_ORDER`` and, per measure, the month
@@ -253,7 +253,7 @@ def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
 def with_month_capital(rows: DataFrame, rwa: DataFrame) -> DataFrame:
     """Add the month's as-written capital ratio to dated period-measure rows.
 
-    In closed form, (P + K) / (f * R): the original sums over the
+    In closed form, (P + K) / (f * R): the as-written formula sums over the
     statement-by-investment join, f statement rows times r investments;
     r cancels. f, P (profit totals) and K (cash) are month windows over
     the rows' own (branch, year) partitioning, R comes from the month
@@ -364,7 +364,7 @@ def exposure_by_risk_class(investments: DataFrame) -> DataFrame:
 def capital_ratio_by_month(period_rows: DataFrame, rwa: DataFrame) -> DataFrame:
     """As written, in closed form: (P + K) / (f * R) per branch-month.
 
-    The original sums over the statement-by-investment join: f statement
+    The as-written formula sums over the statement-by-investment join: f statement
     rows times r investments. r cancels, so the month needs only f, the
     sum P of the profit totals, the cash sum K and the month's R; the
     fan-out is never materialised.
@@ -626,7 +626,7 @@ def net_interest_margin(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def period_measures(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Period measures by the original row-order formulas."""
+    """Period measures by the as-written row-order formulas."""
     return _period_select(period_measures_by_row_order(_statements(spark, bronze_dir)))
 
 
@@ -658,7 +658,7 @@ def investment_exposure_by_risk_class(spark: SparkSession, bronze_dir: str) -> D
 
 
 def capital_adequacy_ratio(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Capital adequacy per branch-month, as the original computes it."""
+    """Capital adequacy per branch-month by the as-written formula."""
     rows = period_measures_by_row_order(_statements(spark, bronze_dir))
     return capital_ratio_by_month(rows, risk_weighted_by_month(_investments(spark, bronze_dir)))
 
@@ -687,7 +687,7 @@ def account_enriched(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def branch_performance(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The 40-column branch KPI mart as the original builds it."""
+    """The 40-column branch KPI mart by the as-written formulas."""
     return performance_mart(_statements(spark, bronze_dir), _investments(spark, bronze_dir),
                             _accounts(spark, bronze_dir))
 
