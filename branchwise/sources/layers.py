@@ -68,7 +68,8 @@ class RunLog:
 
     def done(self) -> dict[str, int]:
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(self.path).collect()
+            rows = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(self.path).collect())
         except AnalysisException:
             return {}
         return {r["step"]: r["row_count"] for r in rows}

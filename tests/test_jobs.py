@@ -87,6 +87,11 @@ def test_rerun_and_restart_equal_one_uninterrupted_run(spark, data_root, scratch
 
     with mock.patch.object(jobs, "replace_table", stop_on_tenth), pytest.raises(RuntimeError):
         jobs.bronze_to_gold(spark, raw, stopped, writers=1)
+    from branchwise.sources.layers import RunLog
+
+    finished = RunLog(spark, jobs.run_root(stopped, DEFAULT_RUN_TS), DEFAULT_RUN_TS).done()
+    # Eight silver tables, the statement export and one gold table finished before the stop.
+    assert len(finished) == 10
     resumed = {(r.layer, r.table_name): r.row_count
                for r in jobs.restart_bronze_to_gold(spark, raw, stopped).collect()}
     assert resumed == first
@@ -146,3 +151,15 @@ def test_jdbc_overwrite_never_appends(spark, data_root):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     dates = layer.read_query(spark, 'SELECT "date" FROM STATEMENT')
     assert dates.count() == df.count()
+
+
+def test_run_log_records_steps(spark, scratch):
+    from branchwise.sources.layers import RunLog
+
+    log = RunLog(spark, scratch, "2025-01-01 00:00:00")
+    assert log.done() == {}
+    log.record("silver.tb_a", 10)
+    log.record("gold.tb_b", 20)
+    log.record("silver.tb_a", 10)
+    assert log.done() == {"silver.tb_a": 10, "gold.tb_b": 20}
+    assert RunLog(spark, scratch, "2025-02-01 00:00:00").done() == {}
