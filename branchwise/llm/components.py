@@ -9,13 +9,15 @@ from branchwise.llm.corpus import stored
 
 
 def _hang_on_least(edges: DataFrame) -> DataFrame:
-    """Link each node's neighbours, and the node, to the least of them all.
+    """Link all the ``other`` of each ``node``, itself among them, to the least of them."""
+    least = edges.groupBy("node").agg(F.min("other").alias("low"))
+    return edges.join(least, "node").where("other > low").select(F.col("other").alias("high"), "low")
 
-    ``edges`` has ``node`` and ``other``; the result (``high``, ``low``) joins the same nodes.
-    """
-    least = edges.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
-    beside = edges.join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
-    return beside.union(least.select(F.col("node").alias("high"), F.col("least").alias("low"))).where("high > low").distinct()
+
+def _seen_from(edges: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """Each edge once for each of ``ends`` (``node``, ``other``)."""
+    views = [F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node, other in ends]
+    return edges.select(F.explode(F.array(*views)).alias("e")).select("e.*")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,11 +30,9 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     before = None
     while True:
-        both = edges.select(F.col("low").alias("node"), F.col("high").alias("other")).union(
-            edges.select(F.col("high").alias("node"), F.col("low").alias("other"))
-        )
-        wide = _hang_on_least(both)
-        close = _hang_on_least(wide.select(F.col("high").alias("node"), F.col("low").alias("other")))
+        own = ("high", "high")
+        wide = _hang_on_least(_seen_from(edges, own, ("low", "low"), ("high", "low"), ("low", "high")))
+        close = _hang_on_least(_seen_from(wide, own, ("high", "low"))).distinct()
         seen = Observation()
         edges = stored(close.observe(
             seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("sum")

@@ -25,10 +25,12 @@ from branchwise.llm.components import components
 from branchwise.llm.corpus import read_documents, stored, texts
 from branchwise.llm.words import mix, shingle_set
 
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 32, 6
 HASHES = BANDS * ROWS
 #: Hashes that are compared between two looks at the posterior.
 BATCH = 32
+#: Members of a bucket that the others are compared with before all those still apart are.
+LEADS = 1
 #: Chance at which a similar pair may be dropped by one look.
 MISS = 1e-6
 
@@ -60,10 +62,33 @@ def least_matches(compared: int, similarity: float, miss: float = MISS) -> int:
     return compared
 
 
+def least_bands(similarity: float, miss: float = MISS) -> int:
+    """Fewest bands in which signatures of a pair of this similarity agree, but for a chance of ``miss``."""
+    band, chance = similarity**ROWS, 0.0
+    for n in range(BANDS + 1):
+        chance += comb(BANDS, n) * band**n * (1 - band) ** (BANDS - n)
+        if chance > miss:
+            return max(1, n)
+    return BANDS
+
+
+def most_differing_bits(similarity: float, miss: float = MISS) -> int:
+    """Most differing bits of two signatures' single bits, but for a chance of ``miss``.
+
+    Equal hashes have equal bits, and half of the others have too.
+    """
+    differs, chance = (1 - similarity) / 2, 0.0
+    for n in range(HASHES, -1, -1):
+        chance += comb(HASHES, n) * differs**n * (1 - differs) ** (HASHES - n)
+        if chance > miss:
+            return n
+    return 0
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: size of its shingle set, two 64-bit digests of the set, and its signature."""
+    """Per document: size of its shingle set, two 64-bit digests of the set, its signature, and a bit of each hash."""
 
-    @F.pandas_udf("n_shingles long, set_a long, set_b long, signature array<int>")
+    @F.pandas_udf("n_shingles long, set_a long, set_b long, signature array<int>, bits array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -71,8 +96,9 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 own = shingle_set(text, words)
                 # Sums don't depend on order, so equal sets have equal digests.
                 a, b = (int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (own, mix(own + np.uint64(1))))
-                rows.append((len(own), a, b, signature(own).view(np.int32)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "signature"])
+                least = signature(own)
+                rows.append((len(own), a, b, least.view(np.int32), np.packbits(least >> 9 & 1).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "signature", "bits"])
 
     return texts(docs).select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
 
@@ -108,9 +134,9 @@ def _similar(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent:
 
 
 def _links(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Components (``id``, ``component``) of the similar pairs inside ``buckets`` (``bucket``, ``id``)."""
+    """Components (``id``, ``component``) of the similar pairs inside ``buckets`` (``bucket``, ``id``, ``size``, ``bits``, ``weight``)."""
     own = F.col("id")
-    labels, tested, turn, found = None, None, 0, 1
+    labels, tested, turn = None, None, 0
     while True:
         if labels is None:
             members = buckets.withColumn("component", own)
@@ -122,24 +148,34 @@ def _links(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, percent:
         left = apart.agg(F.sum((F.col("n") ** 2 - F.col("same")) / 2).alias("pairs"), F.sum("n").alias("rows")).first()
         if not left["pairs"]:
             return labels
-        # All pairs only once few are left, or when comparing with one member no longer links any.
-        last = turn > 0 and (left["pairs"] <= left["rows"] or not found)
+        # All pairs only once few are left, or when the leads have linked what they can.
+        last = turn == LEADS or turn > 0 and left["pairs"] <= left["rows"]
         if last:
-            other = members.select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
-            pairs = members.join(other, "bucket").where("component < other_component")
+            other = members.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("component", "size", "bits")], own.alias("other"))
+            # Sets whose sizes or signature bits differ too much cannot be similar; such pairs never leave the join.
+            differing = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(HASHES // 64))
+            pairs = members.join(
+                other,
+                (members["bucket"] == other["bucket"]) & (F.col("component") < F.col("other_component"))
+                & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+                & (differing <= most_differing_bits(percent / 100)),
+            )
         else:
-            # The same member tends to lead all buckets of a group, so most pairs recur and are compared once.
-            lead = F.min(F.struct(F.xxhash64(F.lit(turn), "id"), own.alias("other"), F.col("component").alias("other_component")))
+            # The text that the others vary shares most bands with them, so it leads first and links most at once.
+            order = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "id")
+            lead = F.max(F.struct(order, own.alias("other"), F.col("component").alias("other_component")))
             leads = members.groupBy("bucket").agg(lead.alias("lead")).select("bucket", "lead.other", "lead.other_component")
             pairs = members.join(leads, "bucket").where("component != other_component")
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        pairs = (
+            pairs.groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+            .agg(F.count(F.lit(1)).alias("bands")).where(F.col("bands") >= least_bands(percent / 100)).select("a", "b")
+        )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidate-pairs")
         tested = pairs if tested is None else tested.union(pairs)
         links = stored(_similar(pairs, signatures, sets, percent), "similar-pairs")
-        found = links.count()
-        if found:
+        if not links.isEmpty():
             known = links if labels is None else links.union(labels.select(F.col("id").alias("a"), F.col("component").alias("b")))
             labels = components(known)
         if last:
@@ -165,13 +201,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     signatures = sketches.join(
         members.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi"
-    ).where("n_shingles > 0").select("doc_id", "signature").dropDuplicates(["doc_id"])
+    ).where("n_shingles > 0").select("doc_id", "n_shingles", "signature", "bits").dropDuplicates(["doc_id"])
     band = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("signature", i * ROWS + 1, ROWS))
     )
-    banded = signatures.select(F.col("doc_id").alias("id"), F.explode(band).alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    banded = signatures.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bits", F.explode(band).alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = stored(banded.join(shared, "bucket"), "candidate-buckets")
+    weights = buckets.groupBy("id").agg(F.sum("n").alias("weight"))
+    buckets = buckets.select("bucket", "id", "size", "bits").join(weights, "id")
 
     candidates = stored(buckets.select(F.col("id").alias("doc_id")).distinct(), "candidate-documents")
     sets = stored(_shingle_sets(docs.join(candidates, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "shingle-sets")
