@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from branchwise.session import fresh_dir
 from branchwise.sources.layers import read_table
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -23,8 +25,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs a reread, not a
     recomputation. Spark also learns the table's true size, so it
-    broadcasts a side of a later join only when it is small.
+    broadcasts a side of a later join only when it is small. The shuffle
+    files of the written query go at once, as nothing will read them again.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

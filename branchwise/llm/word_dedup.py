@@ -66,19 +66,24 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame,
     short = rows.select("doc_id", F.explode(short_windows("text")).alias("short"))
     shared = short.groupBy("short").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     hits = short.join(shared.select("short"), "short").groupBy("doc_id").agg(F.collect_set("short").alias("short"))
-    candidates = stored(rows.join(hits, "doc_id"), "shared-passages")
+    candidates = stored(rows.join(stored(hits, "shared-windows"), "doc_id"), "shared-passages")
 
     def long_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["short"], strict=True):
+            starts, runs = [], []
+            for text, own in zip(batch["text"], batch["short"], strict=True):
                 words = word_hashes(text.encode())
                 at = np.flatnonzero(np.isin(seeds(words, window), np.asarray(own).view(np.uint64)))
-                yield pd.DataFrame({"doc_id": doc_id, "start": at, "run": run_hashes(words, window)[at].view(np.int64)})
+                starts.append(at)
+                runs.append(run_hashes(words, window)[at])
+            ids = np.repeat(batch["doc_id"].to_numpy(), [len(s) for s in starts])
+            if len(ids):
+                yield pd.DataFrame({"doc_id": ids, "start": np.concatenate(starts), "run": np.concatenate(runs).view(np.int64)})
 
     runs = candidates.mapInPandas(long_windows, "doc_id long, start int, run long")
     first = runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     again = runs.join(first, "run").where("doc_id > low")
-    return candidates, again.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    return candidates, stored(again.groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "repeated-windows")
 
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
