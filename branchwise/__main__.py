@@ -1,7 +1,7 @@
 """Command line: run the daily jobs or write one report.
 
-    python -m branchwise run --bronze RAW --out ROOT [--run-ts TS] [--resume]
-    python -m branchwise silver --bronze RAW --out ROOT [--run-ts TS]
+    python -m branchwise run --bronze RAW --out ROOT --run-ts TS [--resume]
+    python -m branchwise silver --bronze RAW --out ROOT --run-ts TS
 
 Runs write under ROOT/run=<run_ts>, one folder per load time.
     python -m branchwise report NAME --bronze RAW --to PATH
@@ -17,7 +17,6 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from branchwise import DEFAULT_RUN_TS
 from branchwise.plans import accounts, activity, audits, dimensions, jobs, kpis
 
 REPORT_MODULES = (kpis, activity, audits, dimensions, accounts)
@@ -37,12 +36,12 @@ def main(argv=None) -> int:
     run = sub.add_parser("run", help="bronze to silver to gold under one load time")
     run.add_argument("--bronze", required=True)
     run.add_argument("--out", required=True)
-    run.add_argument("--run-ts", default=DEFAULT_RUN_TS)
+    run.add_argument("--run-ts", required=True)
     run.add_argument("--resume", action="store_true", help="skip tables a stopped run already wrote")
     silver = sub.add_parser("silver", help="bronze to silver only")
     silver.add_argument("--bronze", required=True)
     silver.add_argument("--out", required=True)
-    silver.add_argument("--run-ts", default=DEFAULT_RUN_TS)
+    silver.add_argument("--run-ts", required=True)
     report = sub.add_parser("report", help="write one report as Parquet")
     report.add_argument("name")
     report.add_argument("--bronze", required=True)

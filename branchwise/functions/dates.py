@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a short date: 1-2 digit day, 1-2 digit month, 2 digit year.
-SHORT_DATE_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$"
+SHORT_DATE_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z"
 # Two-digit years from this value up belong to the 1900s.
 CENTURY_PIVOT_YEAR = 69
 

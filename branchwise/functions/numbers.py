@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal text: optional sign, digits with an optional fraction (or a bare fraction).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Whole-number text: optional sign and digits only.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

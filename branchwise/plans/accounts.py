@@ -16,14 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from branchwise import DEFAULT_RUN_TS
 from branchwise.plans.dimensions import customer_branch
 from branchwise.plans.kpis import CUSTOMER_BRANCH_SQL
 from branchwise.plans.silver import duck_typed_expr, type_table
 from branchwise.session import fresh_dir
-from branchwise.sources.layers import read_table
+from branchwise.sources.layers import read_if_present, read_table
 from branchwise.tables import CUSTOMER_ACCOUNT
 
 STATE_COLUMNS = (
@@ -57,9 +56,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def current_state(spark: SparkSession, target_dir: str) -> tuple[int, DataFrame | None]:
     """(version number, rows) of the target's newest complete version; (0, None) if empty."""
-    try:
-        all_versions = spark.read.parquet(target_dir)
-    except AnalysisException:
+    all_versions = read_if_present(spark, target_dir)
+    if all_versions is None:
         return 0, None
     top = all_versions.agg(F.max("version")).collect()[0][0]
     if top is None:
@@ -76,13 +74,13 @@ def merge_account_versions(spark: SparkSession, target_dir: str, versions: DataF
     incoming = latest_versions(versions)
     number, current = current_state(spark, target_dir)
     if current is not None:
-        inc = incoming.select("account_id", F.struct(*_ranked_names()).alias("_i"))
-        cur = current.select("account_id", F.struct(*_ranked_names()).alias("_c"))
-        newer = inc.join(cur, "account_id", "left").where(
-            F.col("_c").isNull() | (F.col("_i") > F.col("_c")))
+        known = current.select("account_id", F.col("last_modified").alias("_known"), F.lit(True).alias("_stored"))
+        # Only a later time replaces a stored version; a missing time is older than any.
+        later = F.col("last_modified").isNotNull() & (F.col("_known").isNull() | (F.col("last_modified") > F.col("_known")))
+        newer = incoming.join(known, "account_id", "left").where(F.col("_stored").isNull() | later).select(*STATE_COLUMNS)
         if newer.isEmpty():
             return number
-        merged = latest_versions(current.unionByName(incoming))
+        merged = current.join(newer.select("account_id"), "account_id", "left_anti").unionByName(newer)
     else:
         merged = incoming
     # A failed attempt leaves only uncommitted files, so appending the new

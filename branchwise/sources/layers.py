@@ -25,6 +25,16 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The data set at ``path``, or None if there is no such path; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def replace_table(df: DataFrame, folder: str, table: str) -> int:
     """Write ``df`` as the whole new content of ``table`` in ``folder``; returns its row count.
 

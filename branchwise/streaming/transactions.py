@@ -11,8 +11,7 @@
   ``batch=<id>`` folder (a replayed batch rewrites only that folder), and
   ``read_daily_totals`` takes each branch-day's latest value.
 * ``load_new_transactions`` is the batch form: it appends only ids not yet
-  in the target, each load in its own ``load=<token>`` partition, so a
-  rerun or a restart of the same load rewrites only its own rows.
+  in the target, so a rerun or a restart of a load never repeats or loses one.
 
 State at scale: the deduplication state holds every transaction id seen;
 run it with the RocksDB state store (see ``branchwise.session``).
@@ -20,17 +19,16 @@ run it with the RocksDB state store (see ``branchwise.session``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from branchwise import DEFAULT_RUN_TS
 from branchwise.functions.numbers import sum_or_zero
 from branchwise.plans.silver import type_table
 from branchwise.session import fresh_dir
-from branchwise.sources.layers import run_token
+from branchwise.sources.layers import read_if_present, run_token, table_path
 from branchwise.tables import CUSTOMER_TRANSACTION
 
 # Schema of raw transaction files: ids are 64-bit integers, the rest text.
@@ -103,21 +101,20 @@ def load_new_transactions(spark: SparkSession, raw: DataFrame, target_dir: str,
                           run_ts=DEFAULT_RUN_TS) -> int:
     """Append the typed rows of ``raw`` whose transaction id the target lacks.
 
-    Rows sharing an id are identical, so one copy per id is kept. The
-    load writes only its own partition ``load=<token of run_ts>``, and
-    earlier loads are compared by id (anti-join), so rerunning or
-    resuming a load never duplicates an id. Returns the ids added.
+    Rows sharing an id are identical, so one copy per id is kept. Ids are
+    compared with the whole target and new rows are appended under
+    ``load=<token of run_ts>``, so several batches may share a load time,
+    and a rerun writes nothing. Returns the ids added.
     """
-    token = run_token(run_ts)
     batch = type_table(raw, CUSTOMER_TRANSACTION, run_ts).dropDuplicates(["transaction_id"])
-    try:
-        loaded = spark.read.parquet(target_dir).where(F.col("load") != token).select("transaction_id")
-        new = batch.join(loaded, "transaction_id", "left_anti")
-    except AnalysisException:
-        new = batch
-    path = f"{target_dir.rstrip('/')}/load={token}"
-    new.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).count()
+    loaded = read_if_present(spark, target_dir)
+    new = batch if loaded is None else batch.join(loaded.select("transaction_id"), "transaction_id", "left_anti")
+    if loaded is not None and new.isEmpty():
+        return 0
+    seen = Observation("transactions_added")
+    counted = new.observe(seen, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("append").parquet(f"{target_dir.rstrip('/')}/load={run_token(run_ts)}")
+    return int(seen.get["rows"])
 
 
 def read_loaded_transactions(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -127,11 +124,19 @@ def read_loaded_transactions(spark: SparkSession, target_dir: str) -> DataFrame:
 # ------------------------------------------------------- runnable queries
 
 
+def _one_table(bronze_dir: str) -> str:
+    """A pattern for the raw transaction table alone, be it one file or a folder of part files.
+
+    A stream takes a folder or a pattern as its source, not the path of a single file.
+    """
+    return table_path(bronze_dir, CUSTOMER_TRANSACTION.name)[:-1] + "[t]"
+
+
 def stream_silver_transactions(spark: SparkSession, bronze_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Stream the raw transaction files into a new silver table; return the table."""
     root = fresh_dir(spark, "stream_silver")
-    q = start_silver_stream(spark, bronze_dir, f"{root}/tb_customer_transaction", f"{root}/_checkpoint",
-                            run_ts, file_glob="tb_customer_transaction*.parquet")
+    q = start_silver_stream(spark, _one_table(bronze_dir), f"{root}/tb_customer_transaction", f"{root}/_checkpoint",
+                            run_ts)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/tb_customer_transaction")
 
@@ -139,8 +144,7 @@ def stream_silver_transactions(spark: SparkSession, bronze_dir: str, run_ts=DEFA
 def stream_branch_daily_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Stream the raw transaction files into per-branch daily totals; return the totals."""
     root = fresh_dir(spark, "stream_totals")
-    q = start_daily_totals_stream(spark, bronze_dir, f"{root}/branch_daily_totals", f"{root}/_checkpoint",
-                                  file_glob="tb_customer_transaction*.parquet")
+    q = start_daily_totals_stream(spark, _one_table(bronze_dir), f"{root}/branch_daily_totals", f"{root}/_checkpoint")
     q.awaitTermination()
     return read_daily_totals(spark, f"{root}/branch_daily_totals")
 

@@ -13,6 +13,7 @@ from branchwise.streaming.transactions import (
     read_loaded_transactions,
     start_daily_totals_stream,
     start_silver_stream,
+    stream_silver_transactions,
 )
 
 
@@ -73,9 +74,23 @@ def test_incremental_load_adds_only_new_ids(spark, scratch):
     frames = [spark.createDataFrame(b, RAW_TRANSACTION_SCHEMA) for b in BATCHES]
     assert load_new_transactions(spark, frames[0], target, "2024-01-01 00:00:00") == 3
     assert load_new_transactions(spark, frames[1], target, "2024-01-02 00:00:00") == 3
-    assert load_new_transactions(spark, frames[1], target, "2024-01-02 00:00:00") == 3  # rerun of a load
+    assert load_new_transactions(spark, frames[1], target, "2024-01-02 00:00:00") == 0  # a rerun adds nothing
     assert load_new_transactions(spark, frames[2], target, "2024-01-03 00:00:00") == 1
     rows = read_loaded_transactions(spark, target)
     assert rows.count() == rows.select("transaction_id").distinct().count() == 7
     first = {r.transaction_id: str(r.record_created_date_time) for r in rows.collect()}
     assert first[1] == "2024-01-01 00:00:00" and first[7] == "2024-01-03 00:00:00"
+
+
+def test_batches_under_one_load_time_keep_every_id(spark, scratch):
+    for rows, added in ((BATCHES[0], 3), (BATCHES[1], 3), (BATCHES[0], 0)):
+        frame = spark.createDataFrame(rows, RAW_TRANSACTION_SCHEMA)
+        assert load_new_transactions(spark, frame, f"{scratch}/target", "2024-01-01 00:00:00") == added
+    assert read_loaded_transactions(spark, f"{scratch}/target").count() == 6
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch):
+    frame = spark.createDataFrame(BATCHES[0], RAW_TRANSACTION_SCHEMA)
+    frame.repartition(2).write.parquet(f"{scratch}/raw/tb_customer_transaction.parquet")
+    frame.write.parquet(f"{scratch}/raw/tb_customer_transaction_old.parquet")
+    assert stream_silver_transactions(spark, f"{scratch}/raw").count() == len(BATCHES[0])
