@@ -6,9 +6,10 @@ pair's signatures are compared batch by batch: as soon as the agreement so far m
 it too unlikely that the pair is similar enough, the pair is dropped. The others are
 compared on their full shingle sets.
 
-A bucket of candidates is never expanded into all its pairs at first. Its members are
-compared with one of them; what that links needs no further comparison, and only
-members still apart are compared with each other.
+A bucket of candidates is never expanded into pairs of rows. Its members are compared
+with one of them first, which links most copies at once. Where members stay apart, the
+buckets that share documents form a cluster. A cluster is cut into blocks of bounded
+size, and each task compares two blocks in memory, leaving out what is linked already.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ BANDS, ROWS = 32, 6
 HASHES = BANDS * ROWS
 #: Hashes that are compared between two looks at the posterior.
 BATCH = 32
-#: Members of a bucket that the others are compared with before all those still apart are.
-LEADS = 1
+#: Shingles and signature values that a block of a cluster holds, about.
+BLOCK = 2**19
 #: Chance at which a similar pair may be dropped by one look.
 MISS = 1e-6
 
@@ -72,23 +73,10 @@ def least_bands(similarity: float, miss: float = MISS) -> int:
     return BANDS
 
 
-def most_differing_bits(similarity: float, miss: float = MISS) -> int:
-    """Most differing bits of two signatures' single bits, but for a chance of ``miss``.
-
-    Equal hashes have equal bits, and half of the others have too.
-    """
-    differs, chance = (1 - similarity) / 2, 0.0
-    for n in range(HASHES, -1, -1):
-        chance += comb(HASHES, n) * differs**n * (1 - differs) ** (HASHES - n)
-        if chance > miss:
-            return n
-    return 0
-
-
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: size of its shingle set, two 64-bit digests of the set, its signature, and a bit of each hash."""
+    """Per document: size of its shingle set, two 64-bit digests of the set, and its signature."""
 
-    @F.pandas_udf("n_shingles long, set_a long, set_b long, signature array<int>, bits array<long>")
+    @F.pandas_udf("n_shingles long, set_a long, set_b long, signature array<int>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -96,9 +84,8 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 own = shingle_set(text, words)
                 # Sums don't depend on order, so equal sets have equal digests.
                 a, b = (int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (own, mix(own + np.uint64(1))))
-                least = signature(own)
-                rows.append((len(own), a, b, least.view(np.int32), np.packbits(least >> 9 & 1).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "signature", "bits"])
+                rows.append((len(own), a, b, signature(own).view(np.int32)))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "signature"])
 
     return texts(docs).select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
 
@@ -133,54 +120,92 @@ def _similar(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent:
     return exact.where(100 * shared >= percent * union).select("a", "b")
 
 
-def _links(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Components (``id``, ``component``) of the similar pairs inside ``buckets`` (``bucket``, ``id``, ``size``, ``bits``, ``weight``)."""
-    own = F.col("id")
-    labels, tested, turn = None, None, 0
-    while True:
-        if labels is None:
-            members = buckets.withColumn("component", own)
-        else:
-            members = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", own))
-        members = stored(members, "candidate-members")
-        parts = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        apart = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("same"))
-        left = apart.agg(F.sum((F.col("n") ** 2 - F.col("same")) / 2).alias("pairs"), F.sum("n").alias("rows")).first()
-        if not left["pairs"]:
-            return labels
-        # All pairs only once few are left, or when the leads have linked what they can.
-        last = turn == LEADS or turn > 0 and left["pairs"] <= left["rows"]
-        if last:
-            other = members.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("component", "size", "bits")], own.alias("other"))
-            # Sets whose sizes or signature bits differ too much cannot be similar; such pairs never leave the join.
-            differing = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(HASHES // 64))
-            pairs = members.join(
-                other,
-                (members["bucket"] == other["bucket"]) & (F.col("component") < F.col("other_component"))
-                & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
-                & (differing <= most_differing_bits(percent / 100)),
-            )
-        else:
-            # The text that the others vary shares most bands with them, so it leads first and links most at once.
-            order = F.col("weight") if turn == 0 else F.xxhash64(F.lit(turn), "id")
-            lead = F.max(F.struct(order, own.alias("other"), F.col("component").alias("other_component")))
-            leads = members.groupBy("bucket").agg(lead.alias("lead")).select("bucket", "lead.other", "lead.other_component")
-            pairs = members.join(leads, "bucket").where("component != other_component")
-        pairs = (
-            pairs.groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-            .agg(F.count(F.lit(1)).alias("bands")).where(F.col("bands") >= least_bands(percent / 100)).select("a", "b")
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        links = stored(_similar(pairs, signatures, sets, percent), "similar-pairs")
-        if not links.isEmpty():
-            known = links if labels is None else links.union(labels.select(F.col("id").alias("a"), F.col("component").alias("b")))
-            labels = components(known)
-        if last:
-            return labels
-        turn += 1
+def _linked_to_lead(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (``a``, ``b``) of a bucket's ``lead`` and its other members."""
+    pairs = (
+        buckets.where("id != lead").groupBy(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
+        .agg(F.count(F.lit(1)).alias("bands")).where(F.col("bands") >= least_bands(percent / 100)).select("a", "b")
+    )
+    return _similar(stored(pairs, "candidate-pairs"), signatures, sets, percent)
+
+
+def links_between(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Similar pairs (``a``, ``b``) that join the components of ``rows``, but none that joins what others have joined.
+
+    Rows that are ``own`` are compared with those that are ``other``. Two rows that are
+    both ``rest`` meet twice, here or in another task, and are compared once.
+    """
+    least = {n: least_matches(n, percent / 100) for n in range(BATCH, HASHES + 1, BATCH)}
+    ids, size, rest = (rows[c].to_numpy() for c in ("id", "n_shingles", "rest"))
+    group = pd.factorize(rows["component"])[0]
+    signatures = np.stack(rows["signature"])
+    codes, values = pd.factorize(np.concatenate(rows["shingles"].to_list()))
+    sets = np.split(codes, size.cumsum()[:-1])
+    marked = np.zeros(len(values), bool)
+    others, links = np.flatnonzero(rows["other"]), []
+    for i in np.flatnonzero(rows["own"]):
+        near = others[(group[others] != group[i]) & ~(rest[others] & (ids[others] < ids[i]))]
+        near = near[100 * np.minimum(size[near], size[i]) >= percent * np.maximum(size[near], size[i])]
+        matches = np.zeros(len(near), int)
+        for start in range(0, HASHES, BATCH):
+            batch = slice(start, start + BATCH)
+            matches += (signatures[near, batch] == signatures[i, batch]).sum(1)
+            likely = matches >= least[start + BATCH]
+            near, matches = near[likely], matches[likely]
+        marked[sets[i]] = True
+        for j in near:
+            if group[j] != group[i]:
+                shared = np.count_nonzero(marked[sets[j]])
+                if 100 * shared >= percent * (size[i] + size[j] - shared):
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        marked[sets[i]] = False
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _linked_in_clusters(members: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between components of each cluster of ``members`` (``id``, ``cluster``, ``component``).
+
+    A cluster's largest component needs no comparison with itself: only the rest is
+    compared with all. Each is cut into blocks, and a task takes one block of either.
+    """
+    rows = members.join(signatures.withColumnRenamed("doc_id", "id"), "id")
+    weight = F.col("n_shingles") + HASHES
+    parts = rows.groupBy("cluster", "component").agg(F.sum(weight).alias("weight"))
+    clusters = parts.groupBy("cluster").agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("weight"))
+    blocks = lambda amount: F.ceil(amount / BLOCK).cast("int")
+    clusters = clusters.where("weight > main.weight").select(
+        "cluster", F.col("main.component").alias("main"),
+        blocks(F.col("weight") - F.col("main.weight")).alias("rest_blocks"), blocks(F.col("weight")).alias("all_blocks"),
+    )
+    place = lambda seed, count: F.pmod(F.xxhash64(F.lit(seed), "id"), F.col(count)).cast("int")
+    rows = rows.join(clusters, "cluster").select(
+        "*", (F.col("component") != F.col("main")).alias("rest"),
+        place(1, "rest_blocks").alias("rest_block"), place(2, "all_blocks").alias("all_block"),
+    )
+    upto = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    with_all = F.transform(upto("all_blocks"), lambda j: F.struct(F.col("rest_block").alias("i"), j.alias("j")))
+    with_rest = F.transform(upto("rest_blocks"), lambda i: F.struct(i.alias("i"), F.col("all_block").alias("j")))
+    task = F.explode(F.when(F.col("rest"), F.array_union(with_all, with_rest)).otherwise(with_rest))
+    rows = rows.join(sets.withColumnRenamed("doc_id", "id"), "id").withColumn("task", task).select(
+        "cluster", "task.i", "task.j", "id", "component", "n_shingles", "signature", "shingles", "rest",
+        (F.col("rest") & (F.col("rest_block") == F.col("task.i"))).alias("own"),
+        (F.col("all_block") == F.col("task.j")).alias("other"),
+    )
+    return rows.groupBy("cluster", "i", "j").applyInPandas(lambda block: links_between(block, percent), "a long, b long")
+
+
+def _labels(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components (``id``, ``component``) of the similar pairs inside ``buckets`` (``bucket``, ``id``, ``lead``)."""
+    links = stored(_linked_to_lead(buckets, signatures, sets, percent), "similar-pairs")
+    labels = components(links)
+    members = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    shared = buckets.join(apart, "bucket", "left_semi").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
+    clusters = components(stored(shared, "clusters-apart")).withColumnRenamed("component", "cluster")
+    members = clusters.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    more = stored(_linked_in_clusters(stored(members, "cluster-members"), signatures, sets, percent), "similar-in-clusters")
+    return components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -201,24 +226,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     signatures = sketches.join(
         members.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi"
-    ).where("n_shingles > 0").select("doc_id", "n_shingles", "signature", "bits").dropDuplicates(["doc_id"])
+    ).where("n_shingles > 0").select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"])
     band = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("signature", i * ROWS + 1, ROWS))
     )
-    banded = signatures.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bits", F.explode(band).alias("bucket"))
+    banded = signatures.select(F.col("doc_id").alias("id"), F.explode(band).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = stored(banded.join(shared, "bucket"), "candidate-buckets")
+    # The text that the others vary shares most buckets with them, so it leads and links most at once.
     weights = buckets.groupBy("id").agg(F.sum("n").alias("weight"))
-    buckets = buckets.select("bucket", "id", "size", "bits").join(weights, "id")
+    leads = buckets.join(weights, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id"))["id"].alias("lead"))
+    buckets = stored(buckets.select("bucket", "id").join(leads, "bucket"), "led-buckets")
 
     candidates = stored(buckets.select(F.col("id").alias("doc_id")).distinct(), "candidate-documents")
     sets = stored(_shingle_sets(docs.join(candidates, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "shingle-sets")
-    labels = _links(buckets, stored(signatures.join(candidates, "doc_id", "left_semi"), "candidate-signatures"), sets, percent)
+    labels = _labels(buckets, stored(signatures.join(candidates, "doc_id", "left_semi"), "candidate-signatures"), sets, percent)
 
-    component = F.col("class_id")
-    if labels is not None:
-        members = members.join(labels.withColumnRenamed("id", "class_id"), "class_id", "left")
-        component = F.coalesce("component", "class_id")
+    members = members.join(labels.withColumnRenamed("id", "class_id"), "class_id", "left")
+    component = F.coalesce("component", "class_id")
     return members.select("doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")) | F.col("doc_id").isNull()
     )
