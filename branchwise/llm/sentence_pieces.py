@@ -23,10 +23,10 @@ from branchwise.llm.corpus import read_documents, texts
 
 SPACE = "▁"  # stands for a space inside pieces
 NO_PAIR = np.iinfo(np.int32).max
-#: Distinct words whose ids a worker remembers (about 150 MB); beyond it starts afresh.
-REMEMBERED_WORDS = 700_000
+#: Distinct words whose ids a worker remembers (about 50 MB); beyond it starts afresh.
+REMEMBERED_WORDS = 200_000
 #: Characters of text that are encoded together.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
 
 
 class PieceEncoder:
