@@ -9,9 +9,9 @@ over branches). The *corrected* KPIs compute what the names intend, by
 calendar within each branch.
 
 The as-written formulas depend on row order; here that order is an
-explicit input (``STATEMENT_ORDER``), and global positions are computed
-per branch-year bucket (see ``branchwise.operators.ordinal``), so no
-step funnels the table through one task. Aggregates are always taken
+explicit input (``STATEMENT_ORDER``); rows are ranked within a
+branch-month, and what crosses its boundary comes from small tables per
+month and per branch, so no step funnels the table through one task. Aggregates are always taken
 before fan-out joins: the statement-by-investment join multiplies rows,
 so every figure that sums over it is computed in closed form first.
 """
@@ -25,7 +25,6 @@ from branchwise import DEFAULT_RUN_TS
 from branchwise.functions.dates import calendar_month, calendar_year
 from branchwise.functions.labels import risk_class
 from branchwise.functions.numbers import round_half_even, safe_divide, sum_or_zero
-from branchwise.operators.relational import null_safe_join
 from branchwise.plans.dimensions import CUSTOMER_VALUES, branches, customer_branch, customer_first_row
 from branchwise.plans.silver import typed
 
@@ -155,28 +154,57 @@ def _order_key() -> list[Column]:
 YEAR_BACK_ROWS = 12
 
 
+# The branch-month of a statement row. Rows without a date share one bucket after
+# all others of their branch, so no step has to group or join on nulls.
+BUCKET_KEYS = ["branch_id", "_year", "_month"]
+NO_DATE = 99999
+
+
+def _by_bucket(months: DataFrame) -> DataFrame:
+    """A table keyed by ``MONTH_KEYS``, keyed by ``BUCKET_KEYS`` instead."""
+    return months.withColumnsRenamed({"fin_year": "_year", "fin_month": "_month"})
+
+
+def _newest(rows: Column) -> Column:
+    """The last ``YEAR_BACK_ROWS`` elements of an array."""
+    return F.slice(rows, F.greatest(F.size(rows) - (YEAR_BACK_ROWS - 1), F.lit(1)), YEAR_BACK_ROWS)
+
+
+def branch_edges(buckets: DataFrame) -> DataFrame:
+    """What a branch's first rows need from the branches before it in text order.
+
+    ``_edge_last`` is the last row of the previous branch, ``_edge_back`` the
+    year totals of the 12 rows before the branch. The window over all
+    branches sees one row per branch.
+    """
+    ends = buckets.groupBy("branch_id").agg(F.max_by(
+        F.struct(F.col("_last"), _newest(F.concat("_back", "_own")).alias("back")),
+        F.struct("_year", "_month")).alias("_end"))
+    w = Window.orderBy("branch_id")
+    before = F.collect_list("_end.back").over(w.rowsBetween(-YEAR_BACK_ROWS, -1))
+    return ends.select("branch_id", F.lag("_end._last").over(w).alias("_edge_last"),
+                       _newest(F.flatten(before)).alias("_edge_back"))
+
+
 def statement_buckets(s: DataFrame) -> DataFrame:
     """One row per (branch, year, month) bucket of the statement order.
 
-    Holds what rows need from outside their own bucket: the bucket's
-    offset in the global order (rows in all earlier buckets), its month
-    totals, the running-year total of the branch-year's earlier months,
-    the year totals, the measures of the previous bucket's last row, and
-    ``_yb``, the year totals of the row 12 positions before each of the
-    bucket's first 12 ranks. That row lies at most 12 buckets back, so
-    lags over the bucket table find it. Built by one map-side combined
-    aggregation; the only unpartitioned window runs over this table, one
-    row per branch-month.
+    Holds what rows need from outside their own bucket: the branch's rows in
+    earlier buckets, the bucket's month totals, the running-year total of the
+    branch-year's earlier months, the year totals, the measures of the
+    previous bucket's last row, and ``_back``, the year totals of the 12 rows
+    before the bucket. Windows run within a branch, over its months; only the
+    first 12 rows of a branch look further back, through ``branch_edges``.
     """
-    dated = F.col("fin_year").isNotNull()
+    dated = F.col("_year") != NO_DATE
     last = F.max(F.struct(*_order_key(), *[F.col(m).alias(m) for m in MEASURES]))
-    b = s.groupBy(*MONTH_KEYS).agg(
+    b = s.groupBy(*BUCKET_KEYS).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.when(dated, F.coalesce(F.sum(m), F.lit(0.0))).alias(f"_cm_{m}") for m in MEASURES],
         last.alias("_last"),
-    )
+    ).repartition("branch_id")
     # Year totals and the earlier months' share share one ordered window.
-    year = Window.partitionBy("branch_id", "fin_year").orderBy("fin_month")
+    year = Window.partitionBy("branch_id", "_year").orderBy("_month")
     whole = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = year.rowsBetween(Window.unboundedPreceding, -1)
     b = b.select(
@@ -184,60 +212,51 @@ def statement_buckets(s: DataFrame) -> DataFrame:
         F.struct(*[F.sum(f"_cm_{m}").over(whole).alias(m) for m in MEASURES]).alias("_ys"),
         *[F.coalesce(F.sum(F.col(f"_cm_{m}") * F.col("_n")).over(earlier), F.lit(0.0)).alias(f"_cy0_{m}")
           for m in MEASURES],
-    )
-    w = Window.orderBy(F.asc("branch_id"), F.asc_nulls_last("fin_year"), F.asc_nulls_last("fin_month"))
-    back = range(1, YEAR_BACK_ROWS + 1)
-    # One window pass: offsets, the previous bucket's last row, and the sizes
-    # and year sums of the 12 nearest earlier buckets as plain columns.
-    lagged = b.select(
-        *MONTH_KEYS, "_ys", *[f"_cm_{m}" for m in MEASURES], *[f"_cy0_{m}" for m in MEASURES],
-        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        *[F.lag(F.col("_last")[m]).over(w).alias(f"_pl_{m}") for m in MEASURES],
-        *[F.lag("_n", j).over(w).alias(f"_n{j}") for j in back],
-        *[F.lag("_ys", j).over(w).alias(f"_s{j}") for j in back],
-    )
-    # For rank k the target lies 13 - k rows before the bucket's first row: in
-    # the first earlier bucket j whose cumulative size reaches that distance.
-    sizes = ", ".join(f"_n{j}" for j in back)
-    sums = ", ".join(f"_s{j}" for j in back)
-    year_back = F.expr(
-        f"transform(sequence(1, {YEAR_BACK_ROWS}), k -> element_at(array({sums}), CAST(nullif(array_position("
-        f"transform(sequence(1, {YEAR_BACK_ROWS}), j -> coalesce(aggregate(slice(array({sizes}), 1, j), 0L, "
-        f"(acc, x) -> acc + x) >= {YEAR_BACK_ROWS} + 1 - k, false)), true), 0) AS INT)))"
-    )
-    return lagged.select(
-        *MONTH_KEYS, "_off", "_ys", *[f"_cm_{m}" for m in MEASURES], *[f"_cy0_{m}" for m in MEASURES],
-        *[f"_pl_{m}" for m in MEASURES], year_back.alias("_yb"))
+    ).withColumn("_own", F.array_repeat("_ys", F.least("_n", F.lit(YEAR_BACK_ROWS)).cast("int")))
+    branch = Window.partitionBy("branch_id").orderBy("_year", "_month")
+    b = b.withColumns({
+        "_off": F.coalesce(F.sum("_n").over(branch.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_previous": F.lag("_last").over(branch),
+        "_back": _newest(F.flatten(F.collect_list("_own").over(branch.rowsBetween(-YEAR_BACK_ROWS, -1)))),
+    })
+    previous = F.coalesce("_previous", "_edge_last")
+    return b.join(branch_edges(b), "branch_id").select(
+        *BUCKET_KEYS, "_off", "_ys", *[f"_cm_{m}" for m in MEASURES], *[f"_cy0_{m}" for m in MEASURES],
+        *[previous[m].alias(f"_pl_{m}") for m in MEASURES],
+        _newest(F.concat("_edge_back", "_back")).alias("_back"))
 
 
 def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
     """The five period measures by the as-written row-order formulas.
 
-    Returns every statement row with fin_year, fin_month, its global
-    position ``pos`` in ``STATEMENT_ORDER`` and, per measure, the month
-    total, the running year total of month totals, the previous row's
-    raw value, the year total of the row 12 positions back and their
-    sum. The raw measures stay under their own names; the profit total
-    is in ``_total_net_profit`` (callers rename it).
-
-    The statement rows are shuffled once, by (branch, year, month), and
-    ranked within that bucket in one sort, which also gives the in-bucket
-    previous row. The running year total is the earlier months' share
-    (month total times rows, from the bucket table) plus this month's
-    total times the row's rank. Values that cross a bucket boundary (the
-    first row's previous row, the first twelve rows' year-back figure)
-    come from the per-bucket table, joined once on the bucket key.
+    Returns every statement row (branch ids are never null) with fin_year,
+    fin_month, its position ``pos`` among the branch's rows in
+    ``STATEMENT_ORDER`` and, per measure, the month total, the running year
+    total of month totals, the previous row's raw value, the year total of
+    the row 12 positions back and their sum. The raw measures stay under
+    their own names; the profit total is in ``_total_net_profit`` (callers
+    rename it).
+
+    The statement rows are shuffled once, by ``BUCKET_KEYS``, and ranked
+    within that bucket in one sort, which also gives the in-bucket previous
+    row. Later steps on the same keys find the rows in place. The running
+    year total is the earlier months' share (month total times rows, from the
+    bucket table) plus this month's total times the row's rank. Values that
+    cross a bucket boundary (the first row's previous row, the first twelve
+    rows' year-back figure) come from the per-bucket table.
     """
-    base = with_calendar(statements, "date")
-    ordered = Window.partitionBy(*MONTH_KEYS).orderBy(*_within_order())
+    base = with_calendar(statements, "date").withColumns({
+        "_year": F.coalesce("fin_year", F.lit(NO_DATE)), "_month": F.coalesce("fin_month", F.lit(NO_DATE))})
+    ordered = Window.partitionBy(*BUCKET_KEYS).orderBy(*_within_order())
     s = base.withColumns({"_rank": F.row_number().over(ordered),
                           **{f"_lag_{m}": F.lag(m).over(ordered) for m in MEASURES}})
-    j = null_safe_join(s, statement_buckets(base), MONTH_KEYS, "inner")
+    j = s.join(statement_buckets(base), BUCKET_KEYS)
 
     out = {"pos": F.col("_off") + F.col("_rank") - 1}
     first = F.col("_rank") == 1
     near = F.col("_rank") <= YEAR_BACK_ROWS
-    picked = F.element_at(F.col("_yb"), F.least(F.col("_rank"), F.lit(YEAR_BACK_ROWS)).cast("int"))
+    # Rank 1 looks at the 12th row before the bucket, rank 12 at the last one.
+    picked = F.try_element_at("_back", F.least("_rank", F.lit(YEAR_BACK_ROWS)) - (YEAR_BACK_ROWS + 1))
     for m, cm, cy, pm, py, tot in PERIOD_COLUMNS:
         running = F.col(f"_cy0_{m}") + F.col(f"_cm_{m}") * F.col("_rank")
         year_back_sum = F.coalesce(F.when(near, picked[m]).otherwise(F.col("_ys")[m]), F.lit(0.0))
@@ -247,27 +266,27 @@ def period_measures_by_row_order(statements: DataFrame) -> DataFrame:
         out[py] = year_back_sum
         out["_total_" + m if tot == m else tot] = running + year_back_sum
     helpers = [c for c in j.columns if c.startswith(("_cm_", "_cy0_", "_lag_", "_pl_"))]
-    return j.withColumns(out).drop(*helpers, "_off", "_rank", "_yb", "_ys")
+    return j.withColumns(out).drop(*helpers, "_off", "_rank", "_back", "_ys")
 
 
-def with_month_capital(rows: DataFrame, rwa: DataFrame) -> DataFrame:
-    """Add the month's as-written capital ratio to dated period-measure rows.
+def with_month_capital(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Add the month's as-written capital ratio and the columns of ``months`` to dated rows.
 
-    In closed form, (P + K) / (f * R): the as-written formula sums over the
-    statement-by-investment join, f statement rows times r investments;
-    r cancels. f, P (profit totals) and K (cash) are month windows over
-    the rows' own (branch, year) partitioning, R comes from the month
-    table, and months without investments drop out (inner join).
+    ``months`` has one row per branch-month with its ``risk_weighted_asset``;
+    rows of other months drop out. In closed form, (P + K) / (f * R): the
+    as-written formula sums over the statement-by-investment join, f
+    statement rows times r investments; r cancels. f, P (profit totals) and K
+    (cash) are windows over the rows' own partitioning, R comes from the
+    month table.
     """
-    month_w = Window.partitionBy(*MONTH_KEYS)
-    r = rows.where(F.col("fin_year").isNotNull()).withColumns({
+    month_w = Window.partitionBy(*BUCKET_KEYS)
+    r = rows.where(F.col("_year") != NO_DATE).withColumns({
         "_f": F.count(F.lit(1)).over(month_w),
         "_p": F.coalesce(F.sum("_total_net_profit").over(month_w), F.lit(0.0)),
         "_k": F.coalesce(F.sum("cash_balance").over(month_w), F.lit(0.0)),
     })
-    j = r.join(rwa.select(*MONTH_KEYS, "risk_weighted_asset"), MONTH_KEYS, "inner")
     ratio = safe_divide(F.col("_p") + F.col("_k"), F.col("_f") * F.col("risk_weighted_asset"))
-    return j.withColumn("capital_adequate_ratio", ratio).drop("_f", "_p", "_k")
+    return r.join(_by_bucket(months), BUCKET_KEYS).withColumn("capital_adequate_ratio", ratio).drop("_f", "_p", "_k")
 
 
 def _period_select(df: DataFrame) -> DataFrame:
@@ -440,12 +459,13 @@ def account_openings_by_month(accounts: DataFrame) -> DataFrame:
 
 
 def enriched_accounts(accounts: DataFrame) -> DataFrame:
-    totals = account_totals_by_branch(accounts)
+    # Branch totals go to the customers, one row each; accounts then join once, by customer.
+    customers = customer_branch(accounts).join(account_totals_by_branch(accounts), "branch_id")
     a = accounts.select(
         "account_skey", "account_id", "customer_id", "account_type", "balance",
         "account_open_date", "account_end_date", "status",
     )
-    j = a.join(customer_branch(accounts), "customer_id", "inner").join(totals, "branch_id", "inner")
+    j = a.join(customers, "customer_id")
     return j.select(
         "account_skey", "account_id", "customer_id", "branch_id", "account_type", "balance",
         "account_open_date", "account_end_date", "status",
@@ -461,27 +481,24 @@ def enriched_accounts(accounts: DataFrame) -> DataFrame:
 def performance_mart(statements: DataFrame, investments: DataFrame, accounts: DataFrame) -> DataFrame:
     """The 40-column branch performance mart, as written.
 
-    Every month-level figure (ratio, risk-weighted asset, capital ratio)
-    is computed per branch-month first; the single fan-out join with the
-    investments then only copies values.
+    Month and branch figures are merged into one small table first, so the
+    statement rows meet one join with it and the fan-out join with the
+    investments, all on the keys they are already partitioned by.
     """
-    rows = period_measures_by_row_order(statements)
-    rows = with_month_capital(rows, risk_weighted_by_month(investments))
-    ldr = loan_to_deposit_by_month(statements).select(*MONTH_KEYS, "loan_to_deposit_ratio")
-    totals = account_totals_by_branch(accounts)
+    months = risk_weighted_by_month(investments).select(*MONTH_KEYS, "risk_weighted_asset").join(
+        account_totals_by_branch(accounts), "branch_id")
+    rows = with_month_capital(period_measures_by_row_order(statements), months)
 
     net_income = F.col("interest_income") - F.col("interest_expense")
     margin = round_half_even(safe_divide(net_income, F.col("asset") - F.col("cash_balance")))
-    rows = rows.withColumns({"net_income": net_income, "net_interest_margin": margin})
+    rows = rows.withColumns({
+        "net_income": net_income, "net_interest_margin": margin,
+        "loan_to_deposit_ratio": safe_divide("current_month_loan", "current_month_deposits"),
+    })
     inv = classified_investments(with_calendar(investments, "investment_date")).where(
         F.col("fin_year").isNotNull()
     ).select(*MONTH_KEYS, "risk_classification")
-
-    j = (
-        rows.join(ldr, MONTH_KEYS, "inner")
-        .join(totals, "branch_id", "inner")
-        .join(inv, MONTH_KEYS, "inner")
-    )
+    j = rows.join(_by_bucket(inv), BUCKET_KEYS)
     cols = [F.col("_total_net_profit").alias("net_profit") if c == "net_profit" else F.col(c)
             for c in PERFORMANCE_COLUMNS]
     return j.select(*cols)
@@ -495,11 +512,11 @@ def comparison_by_branch_year(statements: DataFrame, investments: DataFrame,
     those that reach the mart; found with a min over (position, values)
     on statement rows, before any fan-out.
     """
-    rows = with_month_capital(period_measures_by_row_order(statements), risk_weighted_by_month(investments))
-    totals = account_totals_by_branch(accounts).select("branch_id")
     # A row reaches the mart when its month has a capital ratio (so at least
     # one dated investment) and its branch has accounts.
-    reach = rows.join(totals, "branch_id", "left_semi")
+    months = risk_weighted_by_month(investments).select(*MONTH_KEYS, "risk_weighted_asset").join(
+        account_totals_by_branch(accounts), "branch_id", "left_semi")
+    reach = with_month_capital(period_measures_by_row_order(statements), months)
     first = reach.groupBy("branch_id", "fin_year").agg(
         F.min(F.struct("pos", "total_deposit", "total_loan", "capital_adequate_ratio")).alias("_f")
     )
