@@ -3,9 +3,11 @@
     python -m branchwise run --bronze RAW --out ROOT --run-ts TS [--resume]
     python -m branchwise silver --bronze RAW --out ROOT --run-ts TS
 
-Runs write under ROOT/run=<run_ts>, one folder per load time.
     python -m branchwise report NAME --bronze RAW --to PATH
 
+Runs write under ROOT/run=<run_ts> (silver alone: ROOT/silver/run=<run_ts>),
+one folder per attempt; ``jobs.RunFolders.published`` finds the complete one.
+
 ``spark-submit -m``-style launchers work the same way; the session comes
 from the launcher's configuration (master, ``spark.checkpoint.dir``, ...).
 """
@@ -52,8 +54,7 @@ def main(argv=None) -> int:
     if args.command == "run":
         result = jobs.bronze_to_gold(spark, args.bronze, args.out, args.run_ts, resume=args.resume)
     elif args.command == "silver":
-        folders = jobs.RunFolders.for_run(args.out, args.run_ts)
-        result = jobs.build_silver(spark, args.bronze, folders.silver, folders.silver_exports, args.run_ts)
+        result = jobs.bronze_to_silver(spark, args.bronze, args.out, args.run_ts)
     else:
         find_report(args.name)(spark, args.bronze).write.mode("overwrite").parquet(args.to)
         result = spark.read.parquet(args.to).groupBy().count()

@@ -5,16 +5,17 @@ The account table receives new versions of accounts (a later
 current-state table keeps one row per account id: the version with the
 latest modification time, a missing time ranking below every time.
 
+The history table keeps every version with the time span in which it held.
+
 Each merge writes the new state as the next numbered version folder of
-the target (``version=<n>``) and readers take the highest version that
-finished writing. The merge never overwrites what it reads, a stopped
-merge leaves the previous version intact, and merging input that brings
-nothing newer writes nothing.
+the target and publishes it last (``sources.layers.Versions``). The merge
+never overwrites what it reads, a stopped merge leaves the previous
+version in use, and merging input that brings nothing new writes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchwise import DEFAULT_RUN_TS
@@ -22,7 +23,7 @@ from branchwise.plans.dimensions import customer_branch
 from branchwise.plans.kpis import CUSTOMER_BRANCH_SQL
 from branchwise.plans.silver import duck_typed_expr, type_table
 from branchwise.session import fresh_dir
-from branchwise.sources.layers import read_if_present, read_table
+from branchwise.sources.layers import Versions, read_table
 from branchwise.tables import CUSTOMER_ACCOUNT
 
 STATE_COLUMNS = (
@@ -55,14 +56,21 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def current_state(spark: SparkSession, target_dir: str) -> tuple[int, DataFrame | None]:
-    """(version number, rows) of the target's newest complete version; (0, None) if empty."""
-    all_versions = read_if_present(spark, target_dir)
-    if all_versions is None:
-        return 0, None
-    top = all_versions.agg(F.max("version")).collect()[0][0]
-    if top is None:
+    """(version number, rows) of the target's published version; (0, None) if there is none."""
+    versions = Versions(spark, target_dir)
+    number = versions.newest()
+    if number is None:
         return 0, None
-    return int(top), all_versions.where(F.col("version") == top).select(*STATE_COLUMNS)
+    return number, spark.read.parquet(versions.path(number)).select(*STATE_COLUMNS)
+
+
+def _publish(spark: SparkSession, target_dir: str, rows: DataFrame) -> int:
+    """Write ``rows`` as the target's next version and make it the one that readers use."""
+    versions = Versions(spark, target_dir)
+    number = versions.begin()
+    rows.write.parquet(versions.path(number))
+    versions.publish(number)
+    return number
 
 
 def merge_account_versions(spark: SparkSession, target_dir: str, versions: DataFrame) -> int:
@@ -83,10 +91,7 @@ def merge_account_versions(spark: SparkSession, target_dir: str, versions: DataF
         merged = current.join(newer.select("account_id"), "account_id", "left_anti").unionByName(newer)
     else:
         merged = incoming
-    # A failed attempt leaves only uncommitted files, so appending the new
-    # version never mixes with a partial one and never deletes anything.
-    merged.write.mode("append").parquet(f"{target_dir.rstrip('/')}/version={number + 1}")
-    return number + 1
+    return _publish(spark, target_dir, merged)
 
 
 def _ranked_names():
@@ -100,6 +105,36 @@ def read_current_accounts(spark: SparkSession, target_dir: str) -> DataFrame:
     return rows
 
 
+def merge_account_history(spark: SparkSession, target_dir: str, versions: DataFrame) -> int:
+    """Add account versions to the history table at ``target_dir``; returns its current version.
+
+    The table keeps one row per account and modification time. Of differing
+    rows with the same time, the largest in column order stays, whatever
+    order they arrive in.
+    """
+    number, stored = current_state(spark, target_dir)
+    if stored is not None:
+        if versions.select(*STATE_COLUMNS).subtract(stored).isEmpty():
+            return number
+        versions = stored.unionByName(versions)
+    values = [c for c in STATE_COLUMNS if c not in ("account_id", "last_modified")]
+    merged = versions.groupBy("account_id", "last_modified").agg(F.max(F.struct(*values)).alias("_v"))
+    return _publish(spark, target_dir, merged.select("account_id", "last_modified", "_v.*"))
+
+
+def read_account_history(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Each account's versions in time order, with the span in which each held.
+
+    A missing modification time comes before all others.
+    """
+    in_time = Window.partitionBy("account_id").orderBy(F.asc_nulls_first("last_modified"))
+    until = F.lead("last_modified").over(in_time)
+    return read_current_accounts(spark, target_dir).select(
+        "account_id", F.row_number().over(in_time).alias("version"), F.col("last_modified").alias("valid_from"),
+        until.alias("valid_to"), until.isNull().alias("is_current"), "account_skey", "customer_id",
+        "account_type", "balance", "account_open_date", "account_end_date", "status")
+
+
 def accounts_by_branch_status(latest: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts and balances per (customer's branch, status) from the latest versions.
 
@@ -126,6 +161,14 @@ def upsert_dim_account(spark: SparkSession, bronze_dir: str, run_ts=DEFAULT_RUN_
     return read_current_accounts(spark, target)
 
 
+def account_history(spark: SparkSession, bronze_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Merge the raw account versions into a new history table and read it."""
+    target = fresh_dir(spark, "account_history")
+    versions = account_versions(read_table(spark, bronze_dir, CUSTOMER_ACCOUNT.name), run_ts)
+    merge_account_history(spark, target, versions)
+    return read_account_history(spark, target)
+
+
 def current_accounts_by_branch(spark: SparkSession, bronze_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Accounts and balances per branch and status from each account's latest version."""
     raw = read_table(spark, bronze_dir, CUSTOMER_ACCOUNT.name)

@@ -7,10 +7,13 @@ from branchwise.plans.accounts import (
     accounts_by_branch_status,
     current_state,
     latest_versions,
+    merge_account_history,
     merge_account_versions,
+    read_account_history,
     read_current_accounts,
 )
 from branchwise.plans.silver import type_table
+from branchwise.sources.layers import Versions
 from branchwise.tables import CUSTOMER_ACCOUNT
 
 RAW_COLUMNS = CUSTOMER_ACCOUNT.columns
@@ -58,6 +61,43 @@ def test_merge_keeps_latest_and_reruns_are_no_ops(spark, scratch):
                                     "A_3": (7.0, "Active"), "A_4": (1.0, "Active")}
 
 
+def test_unpublished_version_is_ignored(spark, scratch):
+    target = f"{scratch}/accounts"
+    first = account_versions(raw_frame(spark, FIRST))
+    merge_account_versions(spark, target, first)
+    before = state(spark, target)
+    # A merge that stopped after writing a few rows of the next version.
+    versions = Versions(spark, target)
+    first.limit(1).write.parquet(versions.path(versions.begin()))
+    assert state(spark, target) == before
+    later = [raw_account("A_9", "C_9", "B_1", "1.00", "Active", None)]
+    merge_account_versions(spark, target, account_versions(raw_frame(spark, later)))
+    assert state(spark, target) == before | {"A_9": (1.0, "Active")}
+
+
+def test_history_takes_late_versions_in_time_order(spark, scratch):
+    def history(target):
+        return [(r.account_id, r.version, str(r.valid_from), str(r.valid_to), r.is_current, r.balance)
+                for r in read_account_history(spark, target).orderBy("account_id", "version").collect()]
+
+    late = [raw_account("A_1", "C_1", "B_1", "15.00", "Active", "2021-07-01 00:00:00"),
+            raw_account("A_2", "C_2", "B_2", "4.00", "Active", None)]  # loses its tie with balance 5
+    twice, once = f"{scratch}/twice", f"{scratch}/once"
+    merge_account_history(spark, twice, account_versions(raw_frame(spark, FIRST)))
+    number = merge_account_history(spark, twice, account_versions(raw_frame(spark, late)))
+    assert merge_account_history(spark, twice, account_versions(raw_frame(spark, FIRST[:2]))) == number
+    merge_account_history(spark, once, account_versions(raw_frame(spark, late + FIRST)))
+    expected = [
+        ("A_1", 1, "2021-01-01 10:00:00", "2021-07-01 00:00:00", False, 10.0),
+        ("A_1", 2, "2021-07-01 00:00:00", "2022-06-01 09:00:00", False, 15.0),
+        ("A_1", 3, "2022-06-01 09:00:00", "None", True, 20.0),
+        ("A_2", 1, "None", "2020-03-03 03:03:03", False, 5.0),
+        ("A_2", 2, "2020-03-03 03:03:03", "None", True, 6.0),
+        ("A_3", 1, "None", "None", True, 7.0),
+    ]
+    assert history(twice) == history(once) == expected
+
+
 def test_accounts_by_branch_status(spark):
     raw = raw_frame(spark, FIRST)
     read_latest = latest_versions(account_versions(raw))

@@ -15,7 +15,7 @@ from branchwise.plans.silver import CastFailure
 from branchwise.operators.relational import MissingColumnsError
 from branchwise.sources.csv_files import export_with_index, read_indexed_csv
 from branchwise.sources.jdbc import JdbcLayer, embedded_derby_url
-from branchwise.sources.layers import read_table
+from branchwise.sources.layers import RunLog, Versions, read_table
 from branchwise.tables import SPECS
 
 
@@ -66,16 +66,18 @@ def test_rerun_and_restart_equal_one_uninterrupted_run(spark, data_root, scratch
     first = {(r.layer, r.table_name): r.row_count for r in jobs.bronze_to_gold(spark, raw, clean).collect()}
     assert first[("silver", "tb_customer_transaction")] == spark.read.parquet(
         f"{raw}/tb_customer_transaction.parquet").count()
-    clean_gold = jobs.RunFolders.for_run(clean, DEFAULT_RUN_TS).gold
+    clean_gold = jobs.RunFolders.published(spark, clean, DEFAULT_RUN_TS).gold
     before = {t: table_rows(spark, clean_gold, t) for t in GOLD_TABLES}
     again = {(r.layer, r.table_name): r.row_count for r in jobs.bronze_to_gold(spark, raw, clean).collect()}
     assert again == first
-    assert {t: table_rows(spark, clean_gold, t) for t in GOLD_TABLES} == before
+    rerun_gold = jobs.RunFolders.published(spark, clean, DEFAULT_RUN_TS).gold
+    assert rerun_gold != clean_gold
+    assert {t: table_rows(spark, rerun_gold, t) for t in GOLD_TABLES} == before
     # Another load time gets its own folder; the first run's tables stay as they were.
     jobs.build_silver(spark, raw, f"{clean}/other/silver", f"{clean}/other/exports", "2025-02-01 00:00:00")
     assert {t: table_rows(spark, clean_gold, t) for t in GOLD_TABLES} == before
 
-    stopped = f"{scratch}/stopped"
+    # A rerun after complete runs stops part-way: readers keep the complete tables.
     real = jobs.replace_table
     calls = {"n": 0}
 
@@ -86,22 +88,47 @@ def test_rerun_and_restart_equal_one_uninterrupted_run(spark, data_root, scratch
         return real(df, folder, table)
 
     with mock.patch.object(jobs, "replace_table", stop_on_tenth), pytest.raises(RuntimeError):
-        jobs.bronze_to_gold(spark, raw, stopped, writers=1)
-    from branchwise.sources.layers import RunLog
+        jobs.bronze_to_gold(spark, raw, clean, writers=1)
+    assert jobs.RunFolders.published(spark, clean, DEFAULT_RUN_TS).gold == rerun_gold
+    attempts = Versions(spark, jobs.run_root(clean, DEFAULT_RUN_TS))
+    assert (attempts.newest(), attempts.newest(published=False)) == (2, 3)
 
-    finished = RunLog(spark, jobs.run_root(stopped, DEFAULT_RUN_TS), DEFAULT_RUN_TS).done()
+    finished = RunLog(spark, attempts.path(3), DEFAULT_RUN_TS).done()
     # Eight silver tables, the statement export and one gold table finished before the stop.
     assert len(finished) == 10
     resumed = {(r.layer, r.table_name): r.row_count
-               for r in jobs.restart_bronze_to_gold(spark, raw, stopped).collect()}
+               for r in jobs.restart_bronze_to_gold(spark, raw, clean).collect()}
     assert resumed == first
-    stopped_run = jobs.RunFolders.for_run(stopped, DEFAULT_RUN_TS)
+    stopped_run = jobs.RunFolders.published(spark, clean, DEFAULT_RUN_TS)
+    assert stopped_run.root == attempts.path(3)
     assert {t: table_rows(spark, stopped_run.gold, t) for t in GOLD_TABLES} == before
     exported = read_indexed_csv(spark, f"{stopped_run.gold_exports}/{jobs.PERFORMANCE_EXPORT}",
                                 read_table(spark, stopped_run.gold, "tb_branch_performance").schema)
     assert exported.count() == first[("gold", "tb_branch_performance")]
 
 
+def test_failure_cancels_waiting_writes(spark, scratch):
+    started = []
+
+    def write(name):
+        started.append(name)
+        raise RuntimeError(name)
+
+    steps = [(f"t{i}", lambda i=i: write(i)) for i in range(50)]
+    with pytest.raises(RuntimeError):
+        jobs._run_steps(spark, RunLog(spark, scratch, "t"), {}, steps, writers=2)
+    assert len(started) < 50
+
+
+def test_layer_tables_answer_in_sql(spark, data_root):
+    got = {(r.layer, r.table_name): r for r in jobs.layer_tables_in_sql(spark, f"{data_root}/sf0.001").collect()}
+    assert len(got) == 21
+    statements = spark.read.parquet(f"{data_root}/sf0.001/tb_branch_financial_statement.parquet").count()
+    assert got["silver", "tb_financial_statement"].row_count == statements
+    assert got["gold", "tb_branch_performance"].column_count == 40
+    assert spark.sql("SELECT date from silver.tb_financial_statement").count() == statements
+
+
 def test_export_round_trip_keeps_awkward_text(spark, scratch):
     # Made-up rows with commas, quotes, line ends, spaces and nulls.
     rows = [("a,b", 'say "hi"', 1.5, None), ("  padded  ", "line\nbreak", None, "2024-01-02"),
@@ -154,8 +181,6 @@ def test_jdbc_overwrite_never_appends(spark, data_root):
 
 
 def test_run_log_records_steps(spark, scratch):
-    from branchwise.sources.layers import RunLog
-
     log = RunLog(spark, scratch, "2025-01-01 00:00:00")
     assert log.done() == {}
     log.record("silver.tb_a", 10)

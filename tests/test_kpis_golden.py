@@ -67,13 +67,23 @@ def test_twelve_row_lag(spark):
     for m in range(1, 13):
         rows.append(statement_row("B_2", f"2023-{m:02d}-28", 1.0))
     df = spark.createDataFrame(rows, STATEMENT)
-    written = kpis.period_measures_by_row_order(df).orderBy("pos").collect()
+    written = kpis.period_measures_by_row_order(df).orderBy("branch_id", "pos").collect()
     assert [r.pre_year_deposits for r in written] == [0.0] * 12 + [12.0] * 24
     corrected = by_date(kpis._period_select(kpis.period_measures_by_calendar(df)).collect())
     assert all(r.pre_year_deposits == 0 for k, r in corrected.items() if k[0] == "B_2")
     assert all(r.pre_year_deposits == 12 for k, r in corrected.items() if k[0] == "B_1" and k[1] >= "2023")
 
 
+def test_branches_shorter_than_the_lag(spark):
+    # B_1 has two rows, B_2 to B_5 one each, B_6 nine: the lag of 12 crosses all of them.
+    rows = [statement_row("B_1", f"{y}-05-28", y) for y in (2022, 2023)]
+    rows += [statement_row(f"B_{b}", "2023-05-28", b) for b in (2, 3, 4, 5)]
+    rows += [statement_row("B_6", f"2023-{m:02d}-28", 10.0) for m in range(1, 10)]
+    written = kpis.period_measures_by_row_order(spark.createDataFrame(rows, STATEMENT)).orderBy("branch_id", "pos").collect()
+    assert [r.pre_year_deposits for r in written] == [0.0] * 12 + [2022.0, 2023.0, 2.0]
+    assert [r.pre_month_deposits for r in written] == [None, 2022.0, 2023.0, 2.0, 3.0, 4.0, 5.0] + [10.0] * 8
+
+
 def test_null_dates_and_null_measures(spark):
     rows = GOLDEN + [
         statement_row("B_1", None, 999),

@@ -31,12 +31,11 @@ PLANS = {
 }
 
 # Single-partition exchanges allowed per plan. Each one moves bounded data:
-# a window over one row per branch-year bucket or per branch, or the final
-# step of a whole-table aggregate (one partial row per map task).
+# a window over one row per branch, or the final step of a whole-table aggregate (one partial row per map task).
 SINGLE_TASK_STEPS = {
-    "period_measures": 1,  # bucket offsets
-    "branch_performance": 2,  # bucket offsets, running account totals over branches
-    "branch_comparison": 1,  # bucket offsets
+    "period_measures": 1,  # last rows of the branches
+    "branch_performance": 2,  # the same, running account totals over branches
+    "branch_comparison": 1,  # last rows of the branches
     "duplicates": 8,  # one whole-table total per raw table
     "orphans": 11,  # one whole-table total per reference check
 }
@@ -50,6 +49,55 @@ def test_plan_shape(spark, data_root, name):
     assert text.count("Arguments: SinglePartition") == SINGLE_TASK_STEPS.get(name, 0)
 
 
+def exchanges(df) -> list[tuple[str, int]]:
+    """(partitioning, rows received) of every shuffle of ``df``, after running it."""
+    found = []
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return walk(node.plan())
+        if kind == "ShuffleExchangeExec":
+            found.append((node.outputPartitioning().toString(),
+                          node.metrics().apply("shuffleRecordsWritten").value()))
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    df.collect()
+    walk(df._jdf.queryExecution().executedPlan())
+    return found
+
+
+@pytest.fixture()
+def sort_merge_joins(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("report", [kpis.period_measures, kpis.branch_performance, kpis.branch_comparison])
+def test_one_task_sees_one_row_per_branch(spark, data_root, sort_merge_joins, report):
+    folder = f"{data_root}/sf0.1"
+    statements = typed(spark, folder, "tb_branch_financial_statement")
+    branches = max(statements.select("branch_id").distinct().count(),
+                   typed(spark, folder, "tb_customer_account").select("branch_id").distinct().count())
+    moved = exchanges(report(spark, folder))
+    single = [rows for partitioning, rows in moved if "SinglePartition" in partitioning]
+    assert single and max(single) <= branches
+    assert sum(rows == statements.count() for _, rows in moved) <= 2
+
+
+def test_account_rows_are_not_shuffled_by_branch(spark, data_root, sort_merge_joins):
+    folder = f"{data_root}/sf0.01"
+    customers = typed(spark, folder, "tb_customer_account").select("customer_id").distinct().count()
+    by_branch = [rows for partitioning, rows in exchanges(kpis.account_enriched(spark, folder))
+                 if "branch_id" in partitioning]
+    assert by_branch and max(by_branch) <= customers
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(kpis.branch_deposits_ytd(spark, f"{data_root}/sf0.001"))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
