@@ -19,9 +19,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from branchwise.plans import accounts, activity, audits, dimensions, jobs, kpis
+from branchwise.plans import accounts, activity, audits, dimensions, jobs, kpis, overviews
 
-REPORT_MODULES = (kpis, activity, audits, dimensions, accounts)
+REPORT_MODULES = (kpis, activity, audits, dimensions, accounts, overviews)
 
 
 def find_report(name: str):

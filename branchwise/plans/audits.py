@@ -8,7 +8,7 @@ value, such as the head-office branch, to one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _one_row_each(totals: DataFrame, columns: list[Column]) -> DataFrame:
+    """The one row of ``totals`` as one row per struct, so all of them share its scan."""
+    return totals.select(F.inline(F.array(*columns)))
+
+
 def date_parse_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Per raw date column: rows, null text, blank text, unparsable text, parsed."""
     parts = []
@@ -62,14 +67,13 @@ def date_parse_report(raw: dict[str, DataFrame]) -> DataFrame:
                 F.count(F.when(blank, 1)).alias(f"{c}__blank"),
                 F.count(F.when(unparsed, 1)).alias(f"{c}__bad"),
             ]
-        g = df.agg(*aggs)
-        for c in spec.dates:
-            parts.append(g.select(
+        parts.append(_one_row_each(df.agg(*aggs), [
+            F.struct(
                 F.lit(spec.name).alias("table_name"), F.lit(c).alias("column_name"),
                 F.col("rows"), F.col(f"{c}__null").alias("null_text"),
                 F.col(f"{c}__blank").alias("blank_text"), F.col(f"{c}__bad").alias("unparsed"),
                 (F.col("rows") - F.col(f"{c}__null") - F.col(f"{c}__blank") - F.col(f"{c}__bad")).alias("parsed"),
-            ))
+            ) for c in spec.dates]))
     return _union(parts)
 
 
@@ -87,15 +91,14 @@ def number_parse_report(raw: dict[str, DataFrame]) -> DataFrame:
                 F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__null"),
                 F.count(F.when(F.col(c).isNotNull() & ~ok, 1)).alias(f"{c}__bad"),
             ]
-        g = raw[spec.name].agg(*aggs)
-        for c, kind in casts:
-            failing = F.col(f"{c}__bad") + (F.col(f"{c}__null") if kind == "bigint" else F.lit(0))
-            parts.append(g.select(
+        parts.append(_one_row_each(raw[spec.name].agg(*aggs), [
+            F.struct(
                 F.lit(spec.name).alias("table_name"), F.lit(c).alias("column_name"),
                 F.lit(kind).alias("target_type"), F.col("rows"),
                 F.col(f"{c}__null").alias("nulls"), F.col(f"{c}__bad").alias("bad"),
-                failing.cast("bigint").alias("failing_rows"),
-            ))
+                (F.col(f"{c}__bad") + (F.col(f"{c}__null") if kind == "bigint" else F.lit(0)))
+                .cast("bigint").alias("failing_rows"),
+            ) for c, kind in casts]))
     return _union(parts)
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from branchwise.operators.ordinal import with_row_index
@@ -27,16 +28,19 @@ _COMMON = {
 }
 
 
-def export_with_index(df: DataFrame, out_dir: str) -> str:
+def export_with_index(df: DataFrame, out_dir: str) -> int:
     """Write ``df`` as a headed CSV data set with a leading unnamed 0-based index.
 
+    Returns the rows written, counted during the write.
+
     ``df`` must be materialised (a table scan or a checkpoint), so the
     positions are computed over the same partitions that are written.
     Positions are unique over the whole data set, across part files.
     """
     indexed = with_row_index(df, INDEX_COLUMN).withColumnRenamed(INDEX_COLUMN, "")
-    indexed.write.mode("overwrite").options(**_COMMON).csv(out_dir)
-    return out_dir
+    seen = Observation()
+    indexed.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**_COMMON).csv(out_dir)
+    return int(seen.get["rows"])
 
 
 def read_indexed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -98,6 +98,11 @@ def test_account_rows_are_not_shuffled_by_branch(spark, data_root, sort_merge_jo
     assert by_branch and max(by_branch) <= customers
 
 
+def test_number_audit_scans_each_table_once(spark, data_root):
+    text = plan_text(audits.number_parse_audit(spark, f"{data_root}/sf0.001"))
+    assert text.count("ReadSchema:") == 6
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(kpis.branch_deposits_ytd(spark, f"{data_root}/sf0.001"))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
