@@ -183,7 +183,8 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = piece_encoder(model)
         for batch in batches:
-            yield pd.Series([np.frombuffer(i, "<i4") for p in _portions(batch) for i in encoder.encode(p)], dtype=object)
+            for part in _portions(batch):  # each portion leaves the worker before the next is encoded
+                yield pd.Series([np.frombuffer(ids, "<i4") for ids in encoder.encode(part)], dtype=object)
 
     return texts(docs).select("doc_id", encode("text").alias("ids"))
 
@@ -207,12 +208,9 @@ def round_trip_column(text, model: str):
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(model)
         for batch in batches:
-            rows = [
-                (len(ids) // 4, hashlib.sha256(ids).hexdigest(), encoder.decode(ids))
-                for part in _portions(batch)
-                for ids in encoder.encode(part)
-            ]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded"])
+            for part in _portions(batch):
+                rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), encoder.decode(ids)) for ids in encoder.encode(part)]
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded"])
 
     return both(text)
 
