@@ -1,4 +1,4 @@
-"""Runs of lines that repeat anywhere in the corpus; the later copies are deleted.
+"""Passages and runs of lines that repeat anywhere in the corpus; the later copies are deleted.
 
 The corpus is one sequence of line ids. Prefix doubling builds its suffix array: the
 rank of the 2n lines from a position follows from the ranks of the n lines there and of
@@ -10,7 +10,7 @@ Of each interval the first position in document order stays; the others are copi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchwise.llm.corpus import read_documents, stored, texts
@@ -18,26 +18,34 @@ from branchwise.operators.ordinal import global_positions
 
 #: Ranks are numbered in about this many slices of their order.
 SLICES = 4096
+#: Words from which a line is a passage, whose copies count even where no neighbouring line repeats.
+PASSAGE_WORDS = 50
+
+
+def _is_passage(line: str) -> Column:
+    # The cheap test of the length spares most lines the count.
+    return (F.length(line) >= 2 * PASSAGE_WORDS - 1) & (F.regexp_count(line, F.lit(r"[^ \t-\r]+")) >= PASSAGE_WORDS)
 
 
 def _ranked(keyed: DataFrame, most: int) -> DataFrame:
     """Rank the repeated keys (``left``, ``right``), both from 0 to ``most``, in their order.
 
-    Returns the positions whose key repeats, with ``rank`` and the first position that has it.
+    Returns the positions whose key repeats, with ``rank`` and the first position that has it
+    in place of the key.
     """
     keys = keyed.groupBy("left", "right").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line")).alias("first")
     ).where("n > 1")
     keys = keys.withColumn("slice", F.floor(F.col("left") / F.lit(max(1, most // SLICES + 1))))
     ranks = global_positions(stored(keys, "line-run-keys"), ["slice"], [F.col("slice")], [F.col("left"), F.col("right")], "rank")
-    return stored(
-        keyed.join(ranks, ["left", "right"]).select("doc_id", "line", "rank", "first"), "line-runs"
-    )
+    ranks = ranks.select("left", "right", "rank", "first")
+    return stored(keyed.join(ranks, ["left", "right"]).drop("left", "right"), "line-runs")
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """Later copies of runs of at least ``min_lines`` lines (rounded up to a power of two).
 
+    A single line of ``PASSAGE_WORDS`` words or more is such a run too.
     One row per maximal copied run: ``doc_id``, ``first_line`` (from 0), ``n_lines``, and
     ``copy_of_doc`` and ``copy_of_line``, where the longest repeat at its start stands first.
     Lines end with a line feed. A run may overlap its own copy. Documents come in the order
@@ -47,11 +55,14 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     lines = (
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL AND text != ''")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .groupBy("doc_id", "line").agg(F.min(F.xxhash64("content")).alias("id"))
+        # The lowest bit of a line's id tells whether it is a passage.
+        .select("doc_id", "line", F.xxhash64("content").bitwiseAND(-2).bitwiseOR(_is_passage("content").cast("long")).alias("id"))
+        .groupBy("doc_id", "line").agg(F.min("id").alias("id"))
     )
     # The order of the line ids is that of the upper half of their hashes, then of the lower.
     keyed = lines.select(
-        "doc_id", "line", (F.shiftright("id", 32) + F.lit(2**31)).alias("left"), F.col("id").bitwiseAND(2**32 - 1).alias("right")
+        "doc_id", "line", (F.shiftright("id", 32) + F.lit(2**31)).alias("left"), F.col("id").bitwiseAND(2**32 - 1).alias("right"),
+        (F.col("id").bitwiseAND(1) == 1).alias("passage"),
     )
     depth, most, copies = 1, 2**32, None
     while True:
@@ -59,8 +70,9 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         size = runs.agg(F.max("rank")).first()[0]
         if size is None:
             break
-        if depth >= min_lines:
-            later = runs.where(F.struct("doc_id", "line") > F.col("first")).select(
+        if depth >= min_lines or depth == 1:
+            counted = runs if depth >= min_lines else runs.where("passage")
+            later = counted.where(F.struct("doc_id", "line") > F.col("first")).select(
                 "doc_id", "line", F.lit(depth).alias("depth"), "first"
             )
             copies = later if copies is None else copies.union(later)
@@ -108,5 +120,5 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def repeated_lines_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Copied runs of two or more lines in all documents."""
+    """Copied passages and runs of two or more lines in all documents."""
     return repeated_runs(read_documents(spark, folder))
