@@ -104,9 +104,11 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
 
-def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``docs`` without the lines of ``runs``, same columns; documents left without any line go."""
-    gone = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first_line", "n_lines")).alias("gone"))
+def _with_lines_left(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``docs`` as ``d`` with its runs as ``g.gone`` and ``text_left``, which is null if no line is left."""
+    gone = runs.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_line", "n_lines", "copy_of_doc", "copy_of_line"))).alias("gone")
+    )
     gone = gone.select(F.col("doc_id").alias("id_with_runs"), "gone")
     joined = docs.alias("d").join(gone.alias("g"), F.col("d.doc_id") == F.col("g.id_with_runs"), "left")
     lines = F.filter(
@@ -114,11 +116,30 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
         lambda _, i: ~F.exists("g.gone", lambda r: (i >= r["first_line"]) & (i < r["first_line"] + r["n_lines"])),
     )
     text = F.when(F.col("g.gone").isNull(), F.col("d.text")).when(F.size(lines) > 0, F.array_join(lines, "\n"))
-    return joined.withColumn("text_left", text).where("g.gone IS NULL OR text_left IS NOT NULL").select(
+    return joined.withColumn("text_left", text)
+
+
+def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``docs`` without the lines of ``runs``, same columns; documents left without any line go."""
+    return _with_lines_left(docs, runs).where("g.gone IS NULL OR text_left IS NOT NULL").select(
         *[F.col("text_left").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
     )
 
 
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """What deleting the later copies leaves of each document.
+
+    Columns: ``doc_id``, ``n_removed`` (lines), ``removed`` (the copied runs, as in
+    ``repeated_runs``) and ``kept_sha256`` of the remaining text, null if no line is left.
+    """
+    left = _with_lines_left(docs.select("doc_id", "text"), stored(repeated_runs(docs), "repeated-runs"))
+    removed = F.coalesce("g.gone", F.array())
+    return left.select(
+        "d.doc_id", F.aggregate(removed, F.lit(0), lambda n, run: n + run["n_lines"]).alias("n_removed"),
+        removed.alias("removed"), F.sha2(F.col("text_left").cast("binary"), 256).alias("kept_sha256"),
+    )
+
+
 def repeated_lines_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Copied passages and runs of two or more lines in all documents."""
-    return repeated_runs(read_documents(spark, folder))
+    """All documents without their copied passages and runs of two or more lines."""
+    return remove_repeated_lines(read_documents(spark, folder))
