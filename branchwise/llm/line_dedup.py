@@ -14,10 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchwise.llm.corpus import read_documents, stored, texts
-from branchwise.operators.ordinal import global_positions
 
-#: Ranks are numbered in about this many slices of their order.
-SLICES = 4096
 #: Words from which a line is a passage, whose copies count even where no neighbouring line repeats.
 PASSAGE_WORDS = 50
 
@@ -27,8 +24,24 @@ def _is_passage(line: str) -> Column:
     return (F.length(line) >= 2 * PASSAGE_WORDS - 1) & (F.regexp_count(line, F.lit(r"[^ \t-\r]+")) >= PASSAGE_WORDS)
 
 
-def _ranked(keyed: DataFrame, most: int) -> DataFrame:
-    """Rank the repeated keys (``left``, ``right``), both from 0 to ``most``, in their order.
+def _numbered(keys: DataFrame) -> DataFrame:
+    """``keys`` with ``rank``, their place from 0 in the order of ``left`` and ``right``.
+
+    Each task sorts a range of the pairs, so keys that share one ``left`` can lie in many tasks.
+    """
+    in_ranges = keys.repartitionByRange("left", "right").sortWithinPartitions("left", "right").withColumns(
+        {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
+    in_ranges = stored(in_ranges, "line-run-keys")
+    # One row per task, so the window over them is small.
+    parts = in_ranges.groupBy("part").agg(F.count(F.lit(1)).alias("size"), F.min("place").alias("start"))
+    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    offsets = parts.select("part", (before - F.col("start")).alias("offset"))
+    return in_ranges.join(F.broadcast(offsets), "part").withColumn("rank", F.col("place") + F.col("offset")).drop("part", "place", "offset")
+
+
+def _ranked(keyed: DataFrame) -> DataFrame:
+    """Rank the repeated keys (``left``, ``right``) in their order.
 
     Returns the positions whose key repeats, with ``rank`` and the first position that has it
     in place of the key.
@@ -36,9 +49,7 @@ def _ranked(keyed: DataFrame, most: int) -> DataFrame:
     keys = keyed.groupBy("left", "right").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line")).alias("first")
     ).where("n > 1")
-    keys = keys.withColumn("slice", F.floor(F.col("left") / F.lit(max(1, most // SLICES + 1))))
-    ranks = global_positions(stored(keys, "line-run-keys"), ["slice"], [F.col("slice")], [F.col("left"), F.col("right")], "rank")
-    ranks = ranks.select("left", "right", "rank", "first")
+    ranks = _numbered(keys).select("left", "right", "rank", "first")
     return stored(keyed.join(ranks, ["left", "right"]).drop("left", "right"), "line-runs")
 
 
@@ -64,11 +75,10 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         "doc_id", "line", (F.shiftright("id", 32) + F.lit(2**31)).alias("left"), F.col("id").bitwiseAND(2**32 - 1).alias("right"),
         (F.col("id").bitwiseAND(1) == 1).alias("passage"),
     )
-    depth, most, copies = 1, 2**32, None
+    depth, copies = 1, None
     while True:
-        runs = _ranked(keyed, most)
-        size = runs.agg(F.max("rank")).first()[0]
-        if size is None:
+        runs = _ranked(keyed)
+        if runs.isEmpty():
             break
         if depth >= min_lines or depth == 1:
             counted = runs if depth >= min_lines else runs.where("passage")
@@ -78,7 +88,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
             copies = later if copies is None else copies.union(later)
         after = runs.select("doc_id", (F.col("line") - depth).alias("line"), F.col("rank").alias("right"))
         keyed = runs.select("doc_id", "line", F.col("rank").alias("left")).join(after, ["doc_id", "line"])
-        depth, most = 2 * depth, size
+        depth *= 2
     if copies is None:
         return docs.sparkSession.createDataFrame(
             [], "doc_id long, first_line int, n_lines int, copy_of_doc long, copy_of_line int"
