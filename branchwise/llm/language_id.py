@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.llm.corpus import read_documents, texts
@@ -23,6 +23,10 @@ DIMENSIONS = 1024
 UNDETERMINED = "und"
 #: Texts whose profiles are made in one matrix product.
 TEXTS_AT_ONCE = 256
+#: Letters from which a low cosine tells that a text is in no known language; shorter texts vary too much.
+LONG_TEXT = 200
+#: Held-out texts of a language from which its lowest cosines are known.
+LEAST_TEXTS = 20
 
 
 def _letter_vectors() -> np.ndarray:
@@ -73,12 +77,8 @@ def learn_prototypes(docs: DataFrame, per_language: int = 4000) -> dict[str, np.
     return {lang: v / max(np.linalg.norm(v), 1e-9) for lang, v in sorted(out.items())}
 
 
-def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (the cosine, 0 at least) for each document.
-
-    ``lang_pred`` is ``und`` with score 0 if the text is null or has no letter, or
-    if there is no prototype. Equal cosines go to the language first by name.
-    """
+def _language_of(text: str, prototypes: dict[str, np.ndarray]) -> Column:
+    """``lang_pred`` and ``score`` of a text column without nulls, as ``identify`` gives them."""
     names = sorted(prototypes)
     matrix = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), DIMENSIONS).T
 
@@ -97,7 +97,43 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
                 }))
             yield pd.concat(out) if out else pd.DataFrame({"lang_pred": [], "score": []})
 
-    return texts(docs).select("doc_id", compare("text").alias("r")).select("doc_id", "r.lang_pred", "r.score")
+    return compare(text)
+
+
+def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` (the cosine, 0 at least) for each document.
+
+    ``lang_pred`` is ``und`` with score 0 if the text is null or has no letter, or
+    if there is no prototype. Equal cosines go to the language first by name.
+    """
+    return texts(docs).select("doc_id", _language_of("text", prototypes).alias("r")).select("doc_id", "r.lang_pred", "r.score")
+
+
+def _is_long() -> Column:
+    return (F.length("text") >= LONG_TEXT) & (F.regexp_count("text", F.lit(r"\p{L}")) >= LONG_TEXT)
+
+
+def least_scores(docs: DataFrame, prototypes: dict[str, np.ndarray], per_language: int = 1000) -> dict[str, float]:
+    """For each language the cosine below which a long text is not in it.
+
+    That is half of what 99 % of its long held-out texts reach. Languages with
+    fewer than ``LEAST_TEXTS`` of those have no bound.
+    """
+    rows = docs.select("doc_id", "lang", "text").where(F.col("lang").isin(list(prototypes)) & held_out() & _is_long())
+    scored = bounded_sample(rows, per_language, "lang").select("lang", _language_of("text", prototypes)["score"].alias("score"))
+    found = scored.groupBy("lang").agg(F.count("score").alias("n"), F.percentile_approx("score", 0.01).alias("low"))
+    return {r["lang"]: r["low"] / 2 for r in found.where(F.col("n") >= LEAST_TEXTS).collect()}
+
+
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without the long texts that are in none of the languages which ``lang`` names."""
+    prototypes = learn_prototypes(docs)
+    least = least_scores(docs, prototypes) if prototypes else {}
+    if not least:
+        return docs
+    found = _language_of(F.coalesce("text", F.lit("")), prototypes)
+    bound = F.try_element_at(F.create_map(*[F.lit(x) for pair in least.items() for x in pair]), found["lang_pred"])
+    return docs.where(~F.coalesce((found["score"] < bound) & _is_long(), F.lit(False)))
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
