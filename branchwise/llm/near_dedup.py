@@ -26,7 +26,8 @@ from branchwise.llm.components import components
 from branchwise.llm.corpus import read_documents, stored, texts
 from branchwise.llm.words import mix, shingle_set
 
-BANDS, ROWS = 32, 6
+#: A pair of similarity 0.80 meets in no band with a chance of 5e-7, one of 0.85 with 1e-10.
+BANDS, ROWS = 48, 6
 HASHES = BANDS * ROWS
 #: Hashes that are compared between two looks at the posterior.
 BATCH = 32
