@@ -189,6 +189,21 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     return texts(docs).select("doc_id", encode("text").alias("ids"))
 
 
+def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
+    """``doc_id``, ``ids`` as in ``encode_documents``, and ``decoded_sha256`` of the text decoded from them."""
+
+    @F.pandas_udf("ids array<int>, decoded_sha256 string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = piece_encoder(model)
+        for batch in batches:
+            for part in _portions(batch):
+                encoded = encoder.encode(part)
+                digests = [hashlib.sha256(encoder.decode(ids).encode()).hexdigest() for ids in encoded]
+                yield pd.DataFrame({"ids": [np.frombuffer(ids, "<i4") for ids in encoded], "decoded_sha256": digests})
+
+    return texts(docs).select("doc_id", both("text").alias("r")).select("doc_id", "r.ids", "r.decoded_sha256")
+
+
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     """``doc_id`` and the ``text`` that its ``ids`` stand for; null ids give an empty text."""
 
