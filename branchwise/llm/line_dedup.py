@@ -10,8 +10,10 @@ Of each interval the first position in document order stays; the others are copi
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from branchwise.llm.corpus import read_documents, stored, texts
 
@@ -66,15 +68,15 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     lines = (
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL AND text != ''")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        # The lowest bit of a line's id tells whether it is a passage.
-        .select("doc_id", "line", F.xxhash64("content").bitwiseAND(-2).bitwiseOR(_is_passage("content").cast("long")).alias("id"))
+        # A line's id is two hashes of 64 bits; the lowest bit tells whether it is a passage.
+        .select("doc_id", "line", F.struct(
+            F.xxhash64("content").alias("left"),
+            F.xxhash64(F.lit("right"), "content").bitwiseAND(-2).bitwiseOR(_is_passage("content").cast("long")).alias("right"),
+        ).alias("id"))
         .groupBy("doc_id", "line").agg(F.min("id").alias("id"))
     )
-    # The order of the line ids is that of the upper half of their hashes, then of the lower.
-    keyed = lines.select(
-        "doc_id", "line", (F.shiftright("id", 32) + F.lit(2**31)).alias("left"), F.col("id").bitwiseAND(2**32 - 1).alias("right"),
-        (F.col("id").bitwiseAND(1) == 1).alias("passage"),
-    )
+    # Stored, as the first step reads them twice.
+    keyed = stored(lines.select("doc_id", "line", "id.*"), "lines").withColumn("passage", F.col("right").bitwiseAND(1) == 1)
     depth, copies = 1, None
     while True:
         runs = _ranked(keyed)
@@ -114,25 +116,37 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
 
+def lines_left(text: str, runs: list[dict]) -> str | None:
+    """``text`` without the lines of ``runs``, which are in order; None if no line is left."""
+    lines, kept, at = text.split("\n"), [], 0
+    for run in runs:
+        kept += lines[at : run["first_line"]]
+        at = run["first_line"] + run["n_lines"]
+    kept += lines[at:]
+    return "\n".join(kept) if kept else None
+
+
+@F.pandas_udf(StringType())
+def _cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None else lines_left(t, r) for t, r in zip(texts, runs, strict=True)], dtype=object)
+
+
 def _with_lines_left(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``docs`` as ``d`` with its runs as ``g.gone`` and ``text_left``, which is null if no line is left."""
-    gone = runs.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("first_line", "n_lines", "copy_of_doc", "copy_of_line"))).alias("gone")
-    )
-    gone = gone.select(F.col("doc_id").alias("id_with_runs"), "gone")
-    joined = docs.alias("d").join(gone.alias("g"), F.col("d.doc_id") == F.col("g.id_with_runs"), "left")
-    lines = F.filter(
-        F.split("d.text", "\n"),
-        lambda _, i: ~F.exists("g.gone", lambda r: (i >= r["first_line"]) & (i < r["first_line"] + r["n_lines"])),
-    )
-    text = F.when(F.col("g.gone").isNull(), F.col("d.text")).when(F.size(lines) > 0, F.array_join(lines, "\n"))
-    return joined.withColumn("text_left", text)
+    """Each row of ``docs`` as ``doc``, its runs as ``gone`` and ``text_left``, which is null if no line is left."""
+    run = F.struct("first_line", "n_lines", "copy_of_doc", "copy_of_line")
+    gone = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("gone"))
+    # Sorting both sides keeps one plan for every size of corpus, and needs no memory for the runs.
+    joined = docs.select(F.struct("*").alias("doc")).join(
+        gone.hint("merge"), F.col("doc.doc_id") == F.col("doc_id"), "left").select("doc", "gone")
+    # Only texts with runs go to Python.
+    cut = _cut(F.when(F.col("gone").isNotNull(), F.col("doc.text")), "gone")
+    return joined.withColumn("text_left", F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(cut))
 
 
 def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``docs`` without the lines of ``runs``, same columns; documents left without any line go."""
-    return _with_lines_left(docs, runs).where("g.gone IS NULL OR text_left IS NOT NULL").select(
-        *[F.col("text_left").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
+    return _with_lines_left(docs, runs).where("gone IS NULL OR text_left IS NOT NULL").select(
+        *[F.col("text_left").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
     )
 
 
@@ -143,9 +157,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ``repeated_runs``) and ``kept_sha256`` of the remaining text, null if no line is left.
     """
     left = _with_lines_left(docs.select("doc_id", "text"), stored(repeated_runs(docs), "repeated-runs"))
-    removed = F.coalesce("g.gone", F.array())
+    removed = F.coalesce("gone", F.array())
     return left.select(
-        "d.doc_id", F.aggregate(removed, F.lit(0), lambda n, run: n + run["n_lines"]).alias("n_removed"),
+        "doc.doc_id", F.aggregate(removed, F.lit(0), lambda n, run: n + run["n_lines"]).alias("n_removed"),
         removed.alias("removed"), F.sha2(F.col("text_left").cast("binary"), 256).alias("kept_sha256"),
     )
 
