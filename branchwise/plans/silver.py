@@ -203,6 +203,15 @@ def duck_typed_expr(spec: TableSpec, c: str) -> str:
     return c
 
 
+def duck_readable(spec: TableSpec, c: str) -> str:
+    """DuckDB condition: typing raw column ``c`` neither fails nor loses a date."""
+    if c in spec.dates:
+        return f"{c} IS NULL OR trim({c}) = '' OR ({_DUCK_DATE.format(c=c)}) IS NOT NULL"
+    if c in spec.doubles:
+        return f"{c} IS NULL OR regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')"
+    return f"coalesce(regexp_full_match(trim({c}), '[+-]?[0-9]+') AND try_cast(trim({c}) AS BIGINT) IS NOT NULL, false)"
+
+
 def _typed_select(spec: TableSpec) -> str:
     if not spec.columns:
         return f"SELECT * FROM {spec.name}"

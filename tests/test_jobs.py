@@ -116,7 +116,7 @@ def test_failure_cancels_waiting_writes(spark, scratch):
 
     steps = [(f"t{i}", lambda i=i: write(i)) for i in range(50)]
     with pytest.raises(RuntimeError):
-        jobs._run_steps(spark, RunLog(spark, scratch, "t"), {}, steps, writers=2)
+        jobs.run_steps(spark, RunLog(spark, scratch, "t"), {}, steps, writers=2)
     assert len(started) < 50
 
 
