@@ -3,14 +3,16 @@
 import duckdb
 import pytest
 
-from branchwise.plans import accounts, activity, audits, dimensions, jobs, kpis, quarantine, silver
+from branchwise.plans import (
+    accounts, activity, audits, complaint_times, dimensions, jobs, kpis, quarantine, silver, spending,
+)
 from branchwise.streaming import transactions
 from branchwise.tables import SPECS
 from tests.compare import differences, register_raw_tables
 
 # Plans whose result is a table computed straight from the raw folder.
 CASES = []
-for module in (silver, dimensions, kpis, activity, audits, accounts, quarantine):
+for module in (silver, dimensions, kpis, activity, audits, accounts, quarantine, spending, complaint_times):
     for name in module.REFERENCE_SQL:
         CASES.append((module, name))
 CASES.append((jobs, "statement_dates"))
