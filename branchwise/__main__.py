@@ -19,9 +19,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from branchwise.plans import accounts, activity, audits, dimensions, jobs, kpis, overviews
+from branchwise.plans import (
+    account_states, accounts, activity, audits, complaint_times, dimensions, jobs, kpis, overviews, period_statistics, spending,
+)
 
-REPORT_MODULES = (kpis, activity, audits, dimensions, accounts, overviews)
+REPORT_MODULES = (kpis, activity, audits, dimensions, accounts, overviews, spending, complaint_times, account_states,
+                  period_statistics)
 
 
 def find_report(name: str):
