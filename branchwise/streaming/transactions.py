@@ -7,9 +7,9 @@
   transaction id counts once however often it is re-delivered
   (streaming deduplication state), and late rows are never dropped: no
   watermark, so the result does not depend on arrival order. Each
-  micro-batch writes the branch-days it changed into its own
-  ``batch=<id>`` folder (a replayed batch rewrites only that folder), and
-  ``read_daily_totals`` takes each branch-day's latest value.
+  micro-batch adds the branch-days it changed as a new part, and
+  ``read_daily_totals`` takes each branch-day's latest value. Parts are
+  merged once they are many, so reading stays as cheap as at the start.
 * ``load_new_transactions`` is the batch form: it appends only ids not yet
   in the target, so a rerun or a restart of a load never repeats or loses one.
 
@@ -28,6 +28,7 @@ from branchwise import DEFAULT_RUN_TS
 from branchwise.functions.numbers import sum_or_zero
 from branchwise.plans.silver import type_table
 from branchwise.session import fresh_dir
+from branchwise.sources.batches import BatchTables
 from branchwise.sources.layers import read_if_present, run_token, table_path
 from branchwise.tables import CUSTOMER_TRANSACTION
 
@@ -77,10 +78,14 @@ def start_daily_totals_stream(spark: SparkSession, source_dir: str, totals_path:
     """Keep the daily totals at ``totals_path`` current over every file seen so far."""
     raw = read_transaction_stream(spark, source_dir, file_glob, max_files_per_trigger)
     totals = daily_totals(type_table(raw, CUSTOMER_TRANSACTION))
-    root = totals_path.rstrip("/")
+    tables = BatchTables(spark, totals_path)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        before = tables.progress()
+        if batch_id <= before.batch:
+            return
+        changed = tables.write(batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
+        tables.finish(batch_id, {"totals": tables.with_part(before.tables.get("totals", []), changed, latest_totals)})
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint))
@@ -88,13 +93,16 @@ def start_daily_totals_stream(spark: SparkSession, source_dir: str, totals_path:
     return writer.start()
 
 
-def read_daily_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Current daily totals: each branch-day's row from the latest batch that changed it."""
-    batches = spark.read.parquet(totals_path)
-    latest = batches.groupBy("branch_id", "transaction_date").agg(
+def latest_totals(changes: DataFrame) -> DataFrame:
+    """Each branch-day's row from the latest batch that changed it."""
+    latest = changes.groupBy("branch_id", "transaction_date").agg(
         F.max(F.struct("batch", "transactions", "amount_total", "charges_total")).alias("_l"))
-    return latest.select("branch_id", "transaction_date", "_l.transactions", "_l.amount_total",
-                         "_l.charges_total")
+    return latest.select("branch_id", "transaction_date", "_l.*")
+
+
+def read_daily_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The current daily totals."""
+    return latest_totals(BatchTables(spark, totals_path).table("totals")).drop("batch")
 
 
 def load_new_transactions(spark: SparkSession, raw: DataFrame, target_dir: str,
@@ -124,18 +132,18 @@ def read_loaded_transactions(spark: SparkSession, target_dir: str) -> DataFrame:
 # ------------------------------------------------------- runnable queries
 
 
-def _one_table(bronze_dir: str) -> str:
-    """A pattern for the raw transaction table alone, be it one file or a folder of part files.
+def one_table(bronze_dir: str, table: str) -> str:
+    """A pattern for one raw table alone, be it one file or a folder of part files.
 
     A stream takes a folder or a pattern as its source, not the path of a single file.
     """
-    return table_path(bronze_dir, CUSTOMER_TRANSACTION.name)[:-1] + "[t]"
+    return table_path(bronze_dir, table)[:-1] + "[t]"
 
 
 def stream_silver_transactions(spark: SparkSession, bronze_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Stream the raw transaction files into a new silver table; return the table."""
     root = fresh_dir(spark, "stream_silver")
-    q = start_silver_stream(spark, _one_table(bronze_dir), f"{root}/tb_customer_transaction", f"{root}/_checkpoint",
+    q = start_silver_stream(spark, one_table(bronze_dir, CUSTOMER_TRANSACTION.name), f"{root}/tb_customer_transaction", f"{root}/_checkpoint",
                             run_ts)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/tb_customer_transaction")
@@ -144,7 +152,7 @@ def stream_silver_transactions(spark: SparkSession, bronze_dir: str, run_ts=DEFA
 def stream_branch_daily_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Stream the raw transaction files into per-branch daily totals; return the totals."""
     root = fresh_dir(spark, "stream_totals")
-    q = start_daily_totals_stream(spark, _one_table(bronze_dir), f"{root}/branch_daily_totals", f"{root}/_checkpoint")
+    q = start_daily_totals_stream(spark, one_table(bronze_dir, CUSTOMER_TRANSACTION.name), f"{root}/branch_daily_totals", f"{root}/_checkpoint")
     q.awaitTermination()
     return read_daily_totals(spark, f"{root}/branch_daily_totals")
 

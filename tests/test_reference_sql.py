@@ -6,7 +6,7 @@ import pytest
 from branchwise.plans import (
     accounts, activity, audits, complaint_times, dimensions, jobs, kpis, quarantine, silver, spending,
 )
-from branchwise.streaming import transactions
+from branchwise.streaming import complaints, transactions
 from branchwise.tables import SPECS
 from tests.compare import differences, register_raw_tables
 
@@ -17,6 +17,7 @@ for module in (silver, dimensions, kpis, activity, audits, accounts, quarantine,
         CASES.append((module, name))
 CASES.append((jobs, "statement_dates"))
 CASES.append((transactions, "incremental_load_transactions"))
+CASES.append((complaints, "overdue_complaint_alerts"))
 CASES.append((transactions, "stream_branch_daily_totals"))
 
 

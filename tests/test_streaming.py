@@ -30,9 +30,9 @@ BATCHES = [
 ]
 
 
-def drop_file(spark, rows, folder, name, scratch):
+def drop_file(spark, rows, folder, name, scratch, schema=RAW_TRANSACTION_SCHEMA):
     tmp = f"{scratch}/tmp_{name}"
-    spark.createDataFrame(rows, RAW_TRANSACTION_SCHEMA).coalesce(1).write.parquet(tmp)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
     os.makedirs(folder, exist_ok=True)
     shutil.move(glob.glob(f"{tmp}/part-*.parquet")[0], f"{folder}/{name}.parquet")
 
