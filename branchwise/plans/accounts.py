@@ -7,10 +7,10 @@ latest modification time, a missing time ranking below every time.
 
 The history table keeps every version with the time span in which it held.
 
-Each merge writes the new state as the next numbered version folder of
-the target and publishes it last (``sources.layers.Versions``). The merge
-never overwrites what it reads, a stopped merge leaves the previous
-version in use, and merging input that brings nothing new writes nothing.
+Both tables lie in hash buckets (``sources.buckets``). A merge rewrites
+only the buckets whose accounts change and publishes them together, so a
+small load stays cheap however many accounts there are. A stopped merge
+changes nothing, and merging input that brings nothing new writes nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from branchwise.plans.dimensions import customer_branch
 from branchwise.plans.kpis import CUSTOMER_BRANCH_SQL
 from branchwise.plans.silver import duck_typed_expr, type_table
 from branchwise.session import fresh_dir
-from branchwise.sources.layers import Versions, read_table
+from branchwise.sources.buckets import BucketedTable
+from branchwise.sources.layers import read_table
 from branchwise.tables import CUSTOMER_ACCOUNT
 
 STATE_COLUMNS = (
@@ -55,22 +56,15 @@ def latest_versions(versions: DataFrame) -> DataFrame:
                     ).select(*STATE_COLUMNS)
 
 
-def current_state(spark: SparkSession, target_dir: str) -> tuple[int, DataFrame | None]:
-    """(version number, rows) of the target's published version; (0, None) if there is none."""
-    versions = Versions(spark, target_dir)
-    number = versions.newest()
-    if number is None:
-        return 0, None
-    return number, spark.read.parquet(versions.path(number)).select(*STATE_COLUMNS)
+def _table(spark: SparkSession, target_dir: str) -> BucketedTable:
+    return BucketedTable(spark, target_dir, "account_id")
 
 
-def _publish(spark: SparkSession, target_dir: str, rows: DataFrame) -> int:
-    """Write ``rows`` as the target's next version and make it the one that readers use."""
-    versions = Versions(spark, target_dir)
-    number = versions.begin()
-    rows.write.parquet(versions.path(number))
-    versions.publish(number)
-    return number
+def current_state(spark: SparkSession, target_dir: str) -> tuple[int, DataFrame | None]:
+    """(version number, rows) of the target; (0, None) if nothing was merged yet."""
+    table = _table(spark, target_dir)
+    rows = table.read()
+    return table.version(), None if rows is None else rows.select(*STATE_COLUMNS)
 
 
 def merge_account_versions(spark: SparkSession, target_dir: str, versions: DataFrame) -> int:
@@ -79,19 +73,14 @@ def merge_account_versions(spark: SparkSession, target_dir: str, versions: DataF
     New accounts are inserted, known ones replaced only by a newer
     version, none deleted. Returns the version now current.
     """
-    incoming = latest_versions(versions)
-    number, current = current_state(spark, target_dir)
-    if current is not None:
-        known = current.select("account_id", F.col("last_modified").alias("_known"), F.lit(True).alias("_stored"))
+    def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        known = stored.select("account_id", F.col("last_modified").alias("_known"), F.lit(True).alias("_stored"))
         # Only a later time replaces a stored version; a missing time is older than any.
         later = F.col("last_modified").isNotNull() & (F.col("_known").isNull() | (F.col("last_modified") > F.col("_known")))
         newer = incoming.join(known, "account_id", "left").where(F.col("_stored").isNull() | later).select(*STATE_COLUMNS)
-        if newer.isEmpty():
-            return number
-        merged = current.join(newer.select("account_id"), "account_id", "left_anti").unionByName(newer)
-    else:
-        merged = incoming
-    return _publish(spark, target_dir, merged)
+        return stored.join(newer.select("account_id"), "account_id", "left_anti").select(*STATE_COLUMNS).union(newer)
+
+    return _table(spark, target_dir).merge(latest_versions(versions), newest)
 
 
 def _ranked_names():
@@ -112,14 +101,12 @@ def merge_account_history(spark: SparkSession, target_dir: str, versions: DataFr
     rows with the same time, the largest in column order stays, whatever
     order they arrive in.
     """
-    number, stored = current_state(spark, target_dir)
-    if stored is not None:
-        if versions.select(*STATE_COLUMNS).subtract(stored).isEmpty():
-            return number
-        versions = stored.unionByName(versions)
-    values = [c for c in STATE_COLUMNS if c not in ("account_id", "last_modified")]
-    merged = versions.groupBy("account_id", "last_modified").agg(F.max(F.struct(*values)).alias("_v"))
-    return _publish(spark, target_dir, merged.select("account_id", "last_modified", "_v.*"))
+    def all_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        values = [c for c in STATE_COLUMNS if c not in ("account_id", "last_modified")]
+        merged = stored.unionByName(incoming).groupBy("account_id", "last_modified").agg(F.max(F.struct(*values)).alias("_v"))
+        return merged.select("account_id", "last_modified", "_v.*").select(*STATE_COLUMNS)
+
+    return _table(spark, target_dir).merge(versions.select(*STATE_COLUMNS), all_versions)
 
 
 def read_account_history(spark: SparkSession, target_dir: str) -> DataFrame:

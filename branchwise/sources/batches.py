@@ -46,10 +46,10 @@ class BatchTables:
         row = self.spark.read.schema(_RECORD).json(f"{self.root}/_batches/batch={max(numbers)}").first()
         return Progress(max(numbers), row["tables"], row["latest"])
 
-    def write(self, df: DataFrame) -> str:
+    def write(self, df: DataFrame, partition: str | None = None) -> str:
         """Write ``df`` as a new part, which no reader sees yet."""
         part = uuid.uuid4().hex
-        df.write.parquet(f"{self.root}/parts/{part}")
+        df.write.parquet(f"{self.root}/parts/{part}", partitionBy=partition)
         return part
 
     def read(self, parts: list[str]) -> DataFrame:

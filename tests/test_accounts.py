@@ -1,5 +1,8 @@
 """Current-state accounts: merge by latest modification, idempotent reruns."""
 
+from unittest import mock
+
+import pytest
 from pyspark.sql import functions as F
 
 from branchwise.plans.accounts import (
@@ -13,7 +16,7 @@ from branchwise.plans.accounts import (
     read_current_accounts,
 )
 from branchwise.plans.silver import type_table
-from branchwise.sources.layers import Versions
+from branchwise.sources.batches import BatchTables
 from branchwise.tables import CUSTOMER_ACCOUNT
 
 RAW_COLUMNS = CUSTOMER_ACCOUNT.columns
@@ -61,18 +64,32 @@ def test_merge_keeps_latest_and_reruns_are_no_ops(spark, scratch):
                                     "A_3": (7.0, "Active"), "A_4": (1.0, "Active")}
 
 
-def test_unpublished_version_is_ignored(spark, scratch):
+def test_a_stopped_merge_changes_nothing(spark, scratch):
     target = f"{scratch}/accounts"
-    first = account_versions(raw_frame(spark, FIRST))
-    merge_account_versions(spark, target, first)
+    merge_account_versions(spark, target, account_versions(raw_frame(spark, FIRST)))
     before = state(spark, target)
-    # A merge that stopped after writing a few rows of the next version.
-    versions = Versions(spark, target)
-    first.limit(1).write.parquet(versions.path(versions.begin()))
+    later = account_versions(raw_frame(spark, [
+        raw_account("A_9", "C_9", "B_1", "1.00", "Active", None), raw_account("A_1", "C_1", "B_1", "2.00", "Active", "2024-01-01 00:00:00")]))
+    # The merge stops after writing its buckets, before it records them.
+    with mock.patch.object(BatchTables, "finish", side_effect=RuntimeError("stopped")), pytest.raises(RuntimeError, match="stopped"):
+        merge_account_versions(spark, target, later)
     assert state(spark, target) == before
-    later = [raw_account("A_9", "C_9", "B_1", "1.00", "Active", None)]
-    merge_account_versions(spark, target, account_versions(raw_frame(spark, later)))
-    assert state(spark, target) == before | {"A_9": (1.0, "Active")}
+    merge_account_versions(spark, target, later)
+    assert state(spark, target) == before | {"A_9": (1.0, "Active"), "A_1": (2.0, "Active")}
+
+
+def test_a_small_merge_rewrites_only_its_buckets(spark, scratch):
+    target = f"{scratch}/accounts"
+    rows = [raw_account(f"A_{i}", "C_1", "B_1", "1.00", "Active", "2021-01-01 00:00:00") for i in range(500)]
+    merge_account_versions(spark, target, account_versions(raw_frame(spark, rows)))
+    before = BatchTables(spark, target).progress().tables
+    # One account is new to the load's time; the other brings nothing new.
+    load = [raw_account("A_7", "C_1", "B_1", "5.00", "Closed", "2022-01-01 00:00:00"), rows[8]]
+    merge_account_versions(spark, target, account_versions(raw_frame(spark, load)))
+    after = BatchTables(spark, target).progress().tables
+    assert len(before) > 20 and before.keys() == after.keys()
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert state(spark, target) == {f"A_{i}": (1.0, "Active") for i in range(500)} | {"A_7": (5.0, "Closed")}
 
 
 def test_history_takes_late_versions_in_time_order(spark, scratch):
@@ -96,6 +113,9 @@ def test_history_takes_late_versions_in_time_order(spark, scratch):
         ("A_3", 1, "None", "None", True, 7.0),
     ]
     assert history(twice) == history(once) == expected
+    # Rows that lose a tie bring nothing new, however often they come.
+    number = current_state(spark, twice)[0]
+    assert merge_account_history(spark, twice, account_versions(raw_frame(spark, late))) == number
 
 
 def test_accounts_by_branch_status(spark):
