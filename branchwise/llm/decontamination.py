@@ -50,26 +50,27 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _shingles(words: Column, make) -> Column:
-    """``make`` of each run of five words, or of all words where there are fewer."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WORDS + 1, F.lit(1)))
-    return F.when(F.size(words) > 0, F.transform(starts, lambda i: make(F.slice(words, i, WORDS)))).otherwise(F.array())
+def _shingles(words: Column, length: Column, make) -> Column:
+    """``make`` of each run of ``length`` words."""
+    starts = F.sequence(F.lit(1), F.size(words) - length + 1)
+    return F.when(F.size(words) >= length, F.transform(starts, lambda i: make(F.slice(words, i, length)))).otherwise(F.array())
 
 
-def contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, least_words: int = 1) -> DataFrame:
     """Documents that hold at least ``containment`` of a test item's five-word shingles.
 
     ``items`` has ``item_id`` and ``text``. One row per document and item:
     ``doc_id``, ``item_id``, ``n_item`` (distinct shingles of the item),
     ``n_shared`` (those in the document) and ``containment``. Case, punctuation and
-    white space don't matter. An item of fewer than five words is found only in a
-    document of exactly these words; one without words never. Null texts count as
+    white space don't matter. An item of fewer than five words is one shingle of its own
+    length, found wherever these words follow each other. Items under ``least_words``
+    words are left out, and so are those without words. Null texts count as
     empty; rows repeated with one id count as one document that has the better match.
     """
-    item_words = items.select("item_id", words_of(F.coalesce("text", F.lit(""))).alias("words"))
-    item_sets = item_words.select(
-        "item_id", F.array_distinct(_shingles(F.col("words"), lambda s: F.array_join(s, " "))).alias("item_set")
-    ).where(F.size("item_set") > 0)
+    item_words = items.select("item_id", words_of(F.coalesce("text", F.lit(""))).alias("words")).where(
+        F.size("words") >= max(1, least_words)).withColumn("length", F.least(F.size("words"), F.lit(WORDS)))
+    item_sets = item_words.select("item_id", "length", F.array_distinct(
+        _shingles(F.col("words"), F.col("length"), lambda s: F.array_join(s, " "))).alias("item_set"))
     item_sets = stored(item_sets.withColumn("n_item", F.size("item_set")), "item-shingles")
     hashed = F.array_sort(F.transform("item_set", lambda s: F.xxhash64(F.split(s, " "))))
     sketches = stored(
@@ -77,9 +78,12 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAIN
                          F.explode(F.slice(hashed, 1, SKETCH)).alias("shingle")),
         "item-sketches",
     )
+    # At most five lengths; documents are cut only into those that some item has.
+    lengths = sorted(r.length for r in item_sets.select("length").distinct().collect())
 
     doc_words = texts(docs).select("doc_id", words_of(F.col("text")).alias("words"))
-    shingles = doc_words.select("doc_id", F.explode(_shingles(F.col("words"), F.xxhash64)).alias("shingle"))
+    runs = [_shingles(F.col("words"), F.lit(n), F.xxhash64) for n in lengths or [WORDS]]
+    shingles = doc_words.select("doc_id", F.explode(F.concat(*runs) if len(runs) > 1 else runs[0]).alias("shingle"))
     pairs = (
         shingles.join(sketches, "shingle")
         .groupBy("doc_id", "item_id", "needed", "shingle").agg(F.count(F.lit(1)).alias("times"))
@@ -93,7 +97,7 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAIN
         doc_words.join(pairs, F.col("doc_id").eqNullSafe(F.col("found_id")))
         .join(item_sets, "item_id")
         .select("doc_id", "item_id", "n_item", F.size(F.array_intersect(
-            "item_set", _shingles(F.col("words"), lambda s: F.array_join(s, " ")))).alias("n_shared"))
+            "item_set", _shingles(F.col("words"), F.col("length"), lambda s: F.array_join(s, " ")))).alias("n_shared"))
     )
     return (
         compared.groupBy("doc_id", "item_id", "n_item").agg(F.max("n_shared").alias("n_shared"))
