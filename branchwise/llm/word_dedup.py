@@ -3,7 +3,8 @@
 A window of 13 words can only repeat where the shorter windows inside it repeat. So
 short windows come first: each long window names one short window inside it (the one
 with the least hash, which is the same wherever the long window stands). Only where
-such a short window occurs in two documents are long windows compared at all.
+such a short window occurs in two documents are long windows compared at all. Those that
+repeat are extended to twice their length, and so on, until no candidate survives.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from branchwise.llm.corpus import read_documents, stored, texts
 from branchwise.llm.words import run_hashes, spans, word_hashes
 
 WINDOW = 13
+#: A second hash of each window makes 128 bits, so that chance never joins two of them.
+CHECK_BASE = 0xC2B2AE3D27D4EB4F
 
 
 def seeds(words: np.ndarray, window: int) -> np.ndarray:
@@ -51,71 +54,120 @@ def without(text: str, starts: np.ndarray, window: int) -> tuple[int, int, str]:
     return len(first), int(gone.sum()), kept.decode()
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame]:
-    """Windows that also start in a document with a smaller ``doc_id``.
+def words_digest(data: bytes) -> str:
+    """The digest of a text's words, joined by single spaces."""
+    return hashlib.sha256(b" ".join(data.split())).hexdigest()
 
-    Returns the texts that share some short window (``doc_id``, ``text``, ``short``), and for those
-    with repeats ``doc_id`` and ``starts``, the first words of the repeated windows.
-    """
 
-    @F.pandas_udf("array<long>")
-    def short_windows(batch: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(seeds(word_hashes(t.encode()), window)).view(np.int64) for t in batch], dtype=object)
+def scanned(docs: DataFrame, window: int) -> DataFrame:
+    """Each document read once: ``n_words``, the digest of its words and its ``short`` windows."""
+
+    @F.pandas_udf("n_words long, words_sha256 string, short array<long>")
+    def scan(batch: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in batch:
+            data = text.encode()
+            words = word_hashes(data)
+            out.append((len(words), words_digest(data), np.unique(seeds(words, window)).view(np.int64)))
+        return pd.DataFrame(out, columns=["n_words", "words_sha256", "short"])
+
+    return stored(texts(docs).select("doc_id", scan("text").alias("s")).select("doc_id", "s.*"), "short-windows")
 
-    rows = texts(docs).where("doc_id IS NOT NULL")
-    short = rows.select("doc_id", F.explode(short_windows("text")).alias("short"))
+
+def shared_passages(docs: DataFrame, rows: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
+    """Documents that share a short window with another, with those windows: ``doc_id``, ``text``, ``short``.
+
+    Of documents with the same words (``repeats``) only the first takes part.
+    """
+    short = rows.where("doc_id IS NOT NULL").select("doc_id", F.explode("short").alias("short"))
     shared = short.groupBy("short").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    hits = short.join(shared.select("short"), "short").groupBy("doc_id").agg(F.collect_set("short").alias("short"))
-    candidates = stored(rows.join(stored(hits, "shared-windows"), "doc_id"), "shared-passages")
+    # Written first, so that Spark can split a window which very many documents have.
+    hits = short.join(stored(shared.select("short"), "shared-windows"), "short").groupBy("doc_id").agg(F.collect_set("short").alias("short"))
+    copies = rows.join(repeats, "words_sha256").where("doc_id > first_id").select("doc_id")
+    hits = stored(hits.join(copies, "doc_id", "left_anti"), "documents-with-shared-windows")
+    return stored(texts(docs).join(hits, "doc_id"), "shared-passages")
+
 
-    def long_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _repeated(windows: DataFrame) -> DataFrame:
+    """The ``windows`` whose words also start in another document; ``low`` is the first that has them."""
+    first = windows.groupBy("run", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return stored(windows.join(stored(first.drop("high"), "repeated-runs"), ["run", "check"]), "repeated-windows")
+
+
+def repeated_windows(passages: DataFrame, window: int) -> DataFrame:
+    """For each document with windows of an earlier one: their ``starts`` and the ``longest`` copied run.
+
+    Windows that repeat are extended to twice their length, by the window that follows them, until
+    none repeats. ``longest`` is the length at which the document's last one did.
+    """
+
+    def windows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            starts, runs = [], []
+            starts, runs, checks = [], [], []
             for text, own in zip(batch["text"], batch["short"], strict=True):
                 words = word_hashes(text.encode())
                 at = np.flatnonzero(np.isin(seeds(words, window), np.asarray(own).view(np.uint64)))
                 starts.append(at)
                 runs.append(run_hashes(words, window)[at])
+                checks.append(run_hashes(words, window, CHECK_BASE)[at])
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(s) for s in starts])
             if len(ids):
-                yield pd.DataFrame({"doc_id": ids, "start": np.concatenate(starts), "run": np.concatenate(runs).view(np.int64)})
-
-    runs = candidates.mapInPandas(long_windows, "doc_id long, start int, run long")
-    first = runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    again = runs.join(first, "run").where("doc_id > low")
-    return candidates, stored(again.groupBy("doc_id").agg(F.collect_set("start").alias("starts")), "repeated-windows")
+                yield pd.DataFrame({"doc_id": ids, "start": np.concatenate(starts), "run": np.concatenate(runs).view(np.int64),
+                                    "check": np.concatenate(checks).view(np.int64)})
+
+    found = _repeated(passages.mapInPandas(windows_of, "doc_id long, start int, run long, check long").distinct())
+    starts = found.where("doc_id > low").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    length, longest = window, None
+    while not found.isEmpty():
+        copied = found.where("doc_id > low").select("doc_id", F.lit(length).alias("length")).distinct()
+        longest = copied if longest is None else longest.union(copied)
+        after = found.select("doc_id", (F.col("start") - length).alias("start"), F.col("run").alias("next"), F.col("check").alias("next_check"))
+        twice = found.join(after, ["doc_id", "start"]).select(
+            "doc_id", "start", F.xxhash64("run", "next").alias("run"), F.xxhash64("next_check", "check").alias("check"))
+        found, length = _repeated(twice), 2 * length
+    if longest is None:
+        return starts.withColumn("longest", F.lit(0))
+    return starts.join(longest.groupBy("doc_id").agg(F.max("length").alias("longest")), "doc_id")
 
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document without the passages that an earlier document has.
 
     A word goes if it lies in a run of ``window`` words that also starts in a document
-    with a smaller ``doc_id``. Columns: ``doc_id``, ``n_words``, ``n_removed`` and
-    ``kept_sha256``, the digest of the remaining words joined by single spaces. All
-    windows are judged on the texts as given. A null text has no words. Rows repeated
+    with a smaller ``doc_id``. Columns: ``doc_id``, ``n_words``, ``n_removed``,
+    ``kept_sha256``, the digest of the remaining words joined by single spaces, and
+    ``longest_copy``: the longest of the runs of ``window`` words, twice as many, four times
+    as many and so on that an earlier document has (0: none; all words, where the whole text
+    is a copy). All windows are judged on the texts as given. A null text has no words. Rows repeated
     with one ``doc_id`` are not earlier than each other; a row without an id loses nothing.
     """
 
-    @F.pandas_udf("n_words long, n_removed long, kept_sha256 string")
+    @F.pandas_udf("words_sha256 string, n_removed long, kept_sha256 string")
     def trim(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
         out = []
         for t, s in zip(text, starts, strict=True):
-            total, gone, kept = without(t, np.asarray(s if s is not None else [], np.int64), window)
-            out.append((total, gone, hashlib.sha256(kept.encode()).hexdigest()))
-        return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_sha256"])
-
-    candidates, again = repeated_windows(docs, window)
+            _, gone, kept = without(t, np.asarray(s, np.int64), window)
+            out.append((words_digest(t.encode()), gone, hashlib.sha256(kept.encode()).hexdigest()))
+        return pd.DataFrame(out, columns=["words_sha256", "n_removed", "kept_sha256"])
+
+    rows = scanned(docs, window)
+    # Documents with the same words are judged by their first; only groups of two ids or more are kept here.
+    repeats = rows.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    repeats = stored(repeats.drop("last_id"), "repeated-texts")
+    passages = shared_passages(docs, rows, repeats, window)
     trimmed = (
-        candidates.select("doc_id", "text").join(again, "doc_id")
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), trim("text", "starts").alias("trimmed"))
-        .dropDuplicates(["doc_id", "text_hash"])
+        passages.select("doc_id", "text").join(repeated_windows(passages, window), "doc_id")
+        .select("doc_id", "longest", trim("text", "starts").alias("t")).select("doc_id", "longest", "t.*")
+        .dropDuplicates(["doc_id", "words_sha256"])
     )
-    whole = texts(docs).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), trim("text", F.lit(None).cast("array<int>")).alias("whole")
+    copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= window)
+    nothing = hashlib.sha256(b"").hexdigest()
+    return rows.drop("short").join(repeats, "words_sha256", "left").join(trimmed, ["doc_id", "words_sha256"], "left").select(
+        "doc_id", "n_words",
+        F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        F.when(copy, nothing).otherwise(F.coalesce("kept_sha256", "words_sha256")).alias("kept_sha256"),
+        F.when(copy, F.col("n_words")).otherwise(F.coalesce("longest", F.lit(0))).alias("longest_copy"),
     )
-    return whole.join(trimmed, ["doc_id", "text_hash"], "left").select(
-        "doc_id", F.coalesce("trimmed", "whole").alias("r")
-    ).select("doc_id", "r.*")
 
 
 def repeated_words_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,14 +57,14 @@ def word_hashes(data: bytes, lower: bool = False) -> np.ndarray:
     return mix((total[ends] - total[starts]) * down[starts])
 
 
-def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``length`` words, by its first word."""
+def run_hashes(words: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
+    """A 64-bit hash of each run of ``length`` words, by its first word; another odd ``base`` gives another hash."""
     count = len(words) - length + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
     out = np.zeros(count, np.uint64)
     for i in range(length):
-        out *= np.uint64(_BASE)
+        out *= np.uint64(base)
         out += words[i : i + count]
     return mix(out)
 
