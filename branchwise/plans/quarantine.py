@@ -20,6 +20,7 @@ from branchwise.plans.audits import missing_required, read_raw_tables
 from branchwise.plans.jobs import RunFolders, published_attempt, run_root, run_steps
 from branchwise.plans.silver import duck_readable, type_table
 from branchwise.session import fresh_dir
+from branchwise.sources.erasures import erased_customers, without_customers
 from branchwise.sources.layers import RunLog, read_table, replace_table
 from branchwise.tables import ALL_TABLES, TableSpec
 
@@ -79,18 +80,20 @@ def load_with_quarantine(spark: SparkSession, bronze_dir: str, out_root: str, ru
     Both appear together below ``run_root(out_root, run_ts)`` once all tables are written, so a
     rerun replaces both or neither. ``resume`` finishes an attempt that stopped. Only a missing
     column stops the load. Returns the unreadable values. To release rows, correct them in the
-    raw tables and run the load again.
+    raw tables and run the load again. Customers once erased from ``out_root`` are left out of both.
     """
     raw = read_raw_tables(spark, bronze_dir)
     missing = missing_required(raw)
     if missing:
         raise MissingColumnsError("raw tables lack required columns: " + ", ".join(missing))
 
+    erased = erased_customers(spark, out_root)
+
     def work(folders: RunFolders) -> DataFrame:
         log = RunLog(spark, folders.root, run_ts)
         steps = []
         for spec in ALL_TABLES:
-            good, bad = split_readable(raw[spec.name], spec)
+            good, bad = split_readable(without_customers(raw[spec.name], erased), spec)
             typed = type_table(good, spec, run_ts)
             steps.append((f"silver.{spec.name}", lambda df=typed, t=spec.name: replace_table(df, folders.silver, t)))
             if spec in QUARANTINED:
