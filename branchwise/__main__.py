@@ -20,11 +20,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from branchwise.plans import (
-    account_states, accounts, activity, audits, complaint_times, dimensions, jobs, kpis, overviews, period_statistics, spending,
+    account_states, accounts, activity, audits, complaint_times, dimensions, jobs, kpis, overviews, period_statistics,
+    segments, spending,
 )
 
 REPORT_MODULES = (kpis, activity, audits, dimensions, accounts, overviews, spending, complaint_times, account_states,
-                  period_statistics)
+                  period_statistics, segments)
 
 
 def find_report(name: str):
