@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -46,6 +47,11 @@ class PieceEncoder:
         for piece in self.id_of:
             for char in piece:
                 self.symbol.setdefault(char, size + len(self.symbol))
+        # The symbol of each code point; those in no piece have negative ones.
+        self.symbol_of = -1 - np.arange(sys.maxunicode + 1, dtype=np.int32)
+        single = {ord(c): i for c, i in self.symbol.items() if len(c) == 1}
+        self.symbol_of[list(single)] = list(single.values())
+        self.char_of = {i: chr(code) for code, i in single.items()}
 
         scores = np.array([lib.get_score(i) for i in ids])
         order = {s: r for r, s in enumerate(sorted(set(scores.tolist()), reverse=True))}
@@ -79,11 +85,8 @@ class PieceEncoder:
 
     def merge_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit integers."""
-        chars = sorted(set("".join(words)))
-        unknown = {c: -1 - i for i, c in enumerate(chars) if c not in self.symbol}
-        number = self.symbol | unknown
-        symbols = np.array([number[c] for w in words for c in w], np.int32)
-        word = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
+        symbols = self.symbol_of[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.fromiter(map(len, words), np.int64, len(words)))
         done: list[tuple[np.ndarray, np.ndarray]] = []
         rank = np.full(len(symbols), NO_PAIR, np.int32)
         made = np.zeros(len(symbols), np.int32)
@@ -118,7 +121,7 @@ class PieceEncoder:
             now_at = np.cumsum(stays) - 1
             symbols, word, rank, made = symbols[stays], word[stays], rank[stays], made[stays]
             changed = now_at[hits]
-            look(np.unique(np.concatenate([changed, changed[changed > 0] - 1])))
+            look(np.concatenate([changed, changed[changed > 0] - 1]))
 
         if not done:
             return []
@@ -126,7 +129,7 @@ class PieceEncoder:
         order = np.argsort(word, kind="stable")
         word, symbols = word[order], symbols[order]
         if (odd := (symbols < 0) | (symbols >= self.library.get_piece_size())).any():
-            spelled = {number[c]: self._spell(c) for c in chars}
+            spelled = {s: self._spell(self.char_of[s] if s >= 0 else chr(-1 - s)) for s in set(symbols[odd].tolist())}
             parts = [spelled[s] if o else [s] for s, o in zip(symbols.tolist(), odd.tolist(), strict=True)]
             word = np.repeat(word, [len(p) for p in parts])
             symbols = np.array([i for p in parts for i in p], np.int32)
@@ -216,27 +219,19 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     return encoded.select("doc_id", decode("ids").alias("text"))
 
 
-def round_trip_column(text, model: str):
-    """Encode and decode a text column in one pass: its token count, the decoded text and both digests."""
+def piece_digests(docs: DataFrame, model: str) -> DataFrame:
+    """Per document the number of ids, the digest of the ids and that of the decoded text."""
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(model)
         for batch in batches:
             for part in _portions(batch):
-                rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), encoder.decode(ids)) for ids in encoder.encode(part)]
-                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded"])
-
-    return both(text)
+                rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
+                        for ids in encoder.encode(part)]
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-
-def piece_digests(docs: DataFrame, model: str) -> DataFrame:
-    """Per document the number of ids, the digest of the ids and that of the decoded text."""
-    return (
-        texts(docs)
-        .select("doc_id", round_trip_column(F.col("text"), model).alias("r"))
-        .select("doc_id", "r.n_tokens", "r.ids_sha256", F.sha2(F.col("r.decoded").cast("binary"), 256).alias("decoded_sha256"))
-    )
+    return texts(docs).select("doc_id", digests("text").alias("r")).select("doc_id", "r.*")
 
 
 def piece_report(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
