@@ -49,6 +49,18 @@ def keep_first(
     return picked.select(*keys, *[F.col("_first")[v].alias(v) for v in values])
 
 
+def row_digest(row: Column, columns: Sequence[str]) -> Column:
+    """32 bytes that are the same for equal rows alone: the SHA-256 of all ``columns`` of the struct ``row``.
+
+    Grouping by it moves and holds far less than grouping by wide rows. Values are compared as
+    text, exactly, and nulls equal each other. Columns may not be nested.
+    """
+    texts = [row[c].cast("string") for c in columns]
+    # With its length before it, no text can be taken for parts of two.
+    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*marked).cast("binary"), 256))
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

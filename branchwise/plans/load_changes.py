@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchwise.operators.relational import row_digest
 from branchwise.tables import SPECS
 
 # A record is named by the first of these columns that its table has.
@@ -21,8 +22,8 @@ def changed_rows(earlier: DataFrame, later: DataFrame, record: str) -> DataFrame
     """Rows without a match in the other load: ``record_id``, ``rows_added``, ``rows_removed``.
 
     Both loads are stacked and each distinct row is counted once, +1 for the later load and -1 for the
-    earlier, so no join is needed and rows that stay cancel out. Equal rows are combined before the
-    shuffle. Nulls equal each other, and a column that one load lacks counts as null there. An altered
+    earlier, so no join is needed and rows that stay cancel out. Rows are compared by a digest of all
+    their values, so only that and the record's id are shuffled. Nulls equal each other, and a column that one load lacks counts as null there. An altered
     row is one removed and one added.
     """
     stacked = later.select(F.struct("*").alias("row"), F.lit(1).alias("sign"))
@@ -32,8 +33,10 @@ def changed_rows(earlier: DataFrame, later: DataFrame, record: str) -> DataFrame
         earlier, later = (empty.unionByName(df, allowMissingColumns=True) for df in (earlier, later))
         stacked = later.select(F.struct("*").alias("row"), F.lit(1).alias("sign"))
     stacked = stacked.union(earlier.select(F.struct("*").alias("row"), F.lit(-1).alias("sign")))
-    surplus = stacked.groupBy("row").agg(F.sum("sign").alias("n")).where("n != 0")
-    return surplus.groupBy(F.col("row")[record].cast("string").alias("record_id")).agg(
+    row = F.col("row")
+    digests = stacked.select(row[record].alias("record"), row_digest(row, later.columns).alias("digest"), "sign")
+    surplus = digests.groupBy("record", "digest").agg(F.sum("sign").alias("n")).where("n != 0")
+    return surplus.groupBy(F.col("record").cast("string").alias("record_id")).agg(
         F.sum(F.greatest("n", F.lit(0))).alias("rows_added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("rows_removed"))
 
 

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from branchwise.plans import activity, audits, kpis
+from branchwise.plans.load_changes import changed_rows
 from branchwise.plans.silver import typed
 
 
@@ -49,8 +50,8 @@ def test_plan_shape(spark, data_root, name):
     assert text.count("Arguments: SinglePartition") == SINGLE_TASK_STEPS.get(name, 0)
 
 
-def exchanges(df) -> list[tuple[str, int]]:
-    """(partitioning, rows received) of every shuffle of ``df``, after running it."""
+def exchanges(df, metric="shuffleRecordsWritten") -> list[tuple[str, int]]:
+    """(partitioning, rows received or another metric) of every shuffle of ``df``, after running it."""
     found = []
 
     def walk(node):
@@ -61,7 +62,7 @@ def exchanges(df) -> list[tuple[str, int]]:
             return walk(node.plan())
         if kind == "ShuffleExchangeExec":
             found.append((node.outputPartitioning().toString(),
-                          node.metrics().apply("shuffleRecordsWritten").value()))
+                          node.metrics().apply(metric).value()))
         children = node.children()
         for i in range(children.size()):
             walk(children.apply(i))
@@ -113,3 +114,10 @@ def test_typed_scan_prunes_unused_columns(spark, data_root):
     df = typed(spark, f"{data_root}/sf0.001", "tb_customer_transaction").select("branch_id", "amount")
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan_text(df))
     assert schemas == ["struct<branch_id:string,amount:string>"]
+
+
+def test_loads_are_compared_without_shuffling_their_texts(spark):
+    rows = spark.range(300).selectExpr("id AS complaint_id", "repeat(cast(id AS string), 5000) AS description")
+    changes = changed_rows(rows.where("id < 200"), rows.where("id >= 100"), "complaint_id")
+    assert changes.count() == 200
+    assert sum(size for _, size in exchanges(changes, "dataSize")) < 300 * 500
