@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from branchwise import DEFAULT_RUN_TS
 from branchwise.functions.dates import parse_short_date
 from branchwise.functions.numbers import is_decimal_text, is_whole_text
+from branchwise.operators.relational import row_digest
 from branchwise.plans.dimensions import customer_first_row
 from branchwise.plans.silver import typed
 from branchwise.sources.layers import read_table
@@ -142,16 +143,19 @@ def orphan_report(raw: dict[str, DataFrame]) -> DataFrame:
 def duplicate_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and repeated values of the first column, per table.
 
-    Rows are grouped on every column once; the key statistics then run
-    over the (much smaller) distinct rows, grouped by the first column.
+    Rows are grouped once, by the first column and a digest of all columns,
+    so the texts themselves stay where they are read. The key statistics
+    then run over the distinct rows, grouped by the first column.
     """
     parts = []
     for spec in ALL_TABLES:
         df = raw[spec.name]
         key = df.columns[0]
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_key = per_row.groupBy(key).agg(F.sum("_n").alias("_k"), F.count(F.lit(1)).alias("_d"))
-        has_key = F.col(key).isNotNull()
+        row = F.col("row")
+        digests = df.select(F.struct("*").alias("row")).select(row[key].alias("key"), row_digest(row, df.columns).alias("digest"))
+        per_row = digests.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("_n"))
+        per_key = per_row.groupBy("key").agg(F.sum("_n").alias("_k"), F.count(F.lit(1)).alias("_d"))
+        has_key = F.col("key").isNotNull()
         g = per_key.agg(
             F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("rows"),
             F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("distinct_rows"),

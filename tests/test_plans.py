@@ -10,6 +10,7 @@ import pytest
 from branchwise.plans import activity, audits, kpis
 from branchwise.plans.load_changes import changed_rows
 from branchwise.plans.silver import typed
+from branchwise.tables import ALL_TABLES
 
 
 def plan_text(df) -> str:
@@ -121,3 +122,10 @@ def test_loads_are_compared_without_shuffling_their_texts(spark):
     changes = changed_rows(rows.where("id < 200"), rows.where("id >= 100"), "complaint_id")
     assert changes.count() == 200
     assert sum(size for _, size in exchanges(changes, "dataSize")) < 300 * 500
+
+
+def test_repeated_rows_are_counted_without_shuffling_their_texts(spark):
+    rows = spark.range(300).selectExpr("id % 200 AS own_id", "repeat(cast(id % 200 AS string), 5000) AS description")
+    report = audits.duplicate_report({spec.name: rows for spec in ALL_TABLES})
+    assert {(r.rows, r.distinct_rows, r.keys_with_several_rows) for r in report.collect()} == {(300, 200, 100)}
+    assert sum(size for _, size in exchanges(report, "dataSize")) < len(ALL_TABLES) * 300 * 500
