@@ -105,6 +105,15 @@ def read_daily_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     return latest_totals(BatchTables(spark, totals_path).table("totals")).drop("batch")
 
 
+def one_row_per_id(typed_rows: DataFrame) -> DataFrame:
+    """One copy of each transaction; rows sharing an id are identical.
+
+    The rows are dealt by id first. Picking one copy sorts them, and a task that reads a file has
+    far more rows to sort than its share of the ids.
+    """
+    return typed_rows.repartition("transaction_id").dropDuplicates(["transaction_id"])
+
+
 def load_new_transactions(spark: SparkSession, raw: DataFrame, target_dir: str,
                           run_ts=DEFAULT_RUN_TS) -> int:
     """Append the typed rows of ``raw`` whose transaction id the target lacks.
@@ -114,7 +123,7 @@ def load_new_transactions(spark: SparkSession, raw: DataFrame, target_dir: str,
     ``load=<token of run_ts>``, so several batches may share a load time,
     and a rerun writes nothing. Returns the ids added.
     """
-    batch = type_table(raw, CUSTOMER_TRANSACTION, run_ts).dropDuplicates(["transaction_id"])
+    batch = one_row_per_id(type_table(raw, CUSTOMER_TRANSACTION, run_ts))
     loaded = read_if_present(spark, target_dir)
     new = batch if loaded is None else batch.join(loaded.select("transaction_id"), "transaction_id", "left_anti")
     if loaded is not None and new.isEmpty():

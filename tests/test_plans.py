@@ -10,6 +10,7 @@ import pytest
 from branchwise.plans import activity, audits, kpis
 from branchwise.plans.load_changes import changed_rows
 from branchwise.plans.silver import typed
+from branchwise.streaming.transactions import one_row_per_id
 from branchwise.tables import ALL_TABLES
 
 
@@ -129,3 +130,8 @@ def test_repeated_rows_are_counted_without_shuffling_their_texts(spark):
     report = audits.duplicate_report({spec.name: rows for spec in ALL_TABLES})
     assert {(r.rows, r.distinct_rows, r.keys_with_several_rows) for r in report.collect()} == {(300, 200, 100)}
     assert sum(size for _, size in exchanges(report, "dataSize")) < len(ALL_TABLES) * 300 * 500
+
+
+def test_copies_of_transactions_are_dealt_by_id_before_they_are_sorted(spark, data_root):
+    text = plan_text(one_row_per_id(typed(spark, f"{data_root}/sf0.001", "tb_customer_transaction")))
+    assert text.count("Arguments: hashpartitioning(transaction_id") == text.count("REPARTITION_BY_COL") == 1
