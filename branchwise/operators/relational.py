@@ -61,6 +61,17 @@ def row_digest(row: Column, columns: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.concat(*marked).cast("binary"), 256))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many tasks as the session's shuffles have.
+
+    Grouping by these keys, alone or with others, then needs no further shuffle. This suits rows that
+    seldom repeat. Combined where they are read, they would fill memory and still all be shuffled.
+    Adaptive execution would also merge the shares by their compressed size, and in memory they
+    take many times that.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,11 +1,10 @@
 """Customer activity per branch and month: transactions, surveys, complaints.
 
 Re-delivered rows share an id and are identical, so each report first
-collapses them by grouping on (report keys, id); Spark combines that
-map-side, and the following roll-ups only see one row per id. The
-head-office branch holds a large share of all transactions; every step
-is an aggregation with partial (map-side) combining, so no task receives
-a whole branch.
+collapses them by grouping on (report keys, id), and the following
+roll-ups only see one row per id. The head-office branch holds a large
+share of all transactions; rows are dealt by id, or combined before they
+are dealt by branch, so no task receives a whole branch.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.numbers import sum_or_zero
+from branchwise.operators.relational import spread
 from branchwise.plans.kpis import MONTH_KEYS, loan_to_deposit_by_month, with_calendar
 from branchwise.plans.silver import typed
 from branchwise.tables import SCORE_COLUMNS
@@ -25,6 +25,7 @@ DETRACTOR_MAX = 6
 
 def transaction_totals(transactions: DataFrame) -> DataFrame:
     t = with_calendar(transactions, "transaction_date").where(F.col("fin_year").isNotNull())
+    t = spread(t.select(*MONTH_KEYS, "customer_id", "transaction_id", "amount", "charges"), "customer_id", "transaction_id")
     per_id = t.groupBy(*MONTH_KEYS, "customer_id", "transaction_id").agg(
         F.max("amount").alias("amount"), F.max("charges").alias("charges")
     )

@@ -135,3 +135,14 @@ def test_repeated_rows_are_counted_without_shuffling_their_texts(spark):
 def test_copies_of_transactions_are_dealt_by_id_before_they_are_sorted(spark, data_root):
     text = plan_text(one_row_per_id(typed(spark, f"{data_root}/sf0.001", "tb_customer_transaction")))
     assert text.count("Arguments: hashpartitioning(transaction_id") == text.count("REPARTITION_BY_COL") == 1
+
+
+# Tables of each report whose rows are dealt evenly before they are folded by id.
+SPREAD_TABLES = {
+    activity.transaction_totals_by_branch_month: 1,
+}
+
+
+@pytest.mark.parametrize("report", SPREAD_TABLES)
+def test_rows_are_spread_before_they_are_folded_by_id(spark, data_root, report):
+    assert plan_text(report(spark, f"{data_root}/sf0.001")).count("REPARTITION_BY_NUM") == SPREAD_TABLES[report]
