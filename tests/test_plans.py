@@ -140,6 +140,7 @@ def test_copies_of_transactions_are_dealt_by_id_before_they_are_sorted(spark, da
 # Tables of each report whose rows are dealt evenly before they are folded by id.
 SPREAD_TABLES = {
     activity.transaction_totals_by_branch_month: 1,
+    activity.branch_monthly_scorecard: 1,
 }
 
 
