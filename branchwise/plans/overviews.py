@@ -1,9 +1,9 @@
 """Overviews of customers, regions and open complaints.
 
 Repeated deliveries of a transaction, survey response or complaint share
-an id and are identical, so they are folded by id first. Every step is
-an aggregation that Spark combines before its shuffle, so a hot branch or
-customer costs one row per map task and key.
+an id and are identical, so they are folded by id first. Rows are dealt by
+id, or combined before they are dealt by branch or customer, so a hot
+branch or customer costs one row per task and key.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchwise.functions.numbers import safe_divide, sum_or_zero
-from branchwise.operators.relational import keep_first
+from branchwise.operators.relational import keep_first, spread
 from branchwise.plans.accounts import account_versions, latest_versions
 from branchwise.plans.dimensions import customer_branch
 from branchwise.plans.kpis import with_calendar
@@ -98,7 +98,8 @@ def customer_profiles(accounts: DataFrame, current_accounts: DataFrame, transact
     missing from some of them needs no outer joins.
     """
     def once(df, key, **values):
-        return df.groupBy("customer_id", key).agg(*[F.max(c).alias(name) for name, c in values.items()])
+        return spread(df.select("customer_id", key, *values.values()), "customer_id", key).groupBy("customer_id", key).agg(
+            *[F.max(c).alias(name) for name, c in values.items()])
 
     one = F.lit(1)
     parts = [

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from branchwise.plans import activity, audits, kpis
+from branchwise.plans import activity, audits, kpis, overviews
 from branchwise.plans.load_changes import changed_rows
 from branchwise.plans.silver import typed
 from branchwise.streaming.transactions import one_row_per_id
@@ -141,6 +141,7 @@ def test_copies_of_transactions_are_dealt_by_id_before_they_are_sorted(spark, da
 SPREAD_TABLES = {
     activity.transaction_totals_by_branch_month: 1,
     activity.branch_monthly_scorecard: 1,
+    overviews.customer_profile: 3,
 }
 
 
