@@ -9,20 +9,23 @@ to be in it; a text gets the language whose prototype has the largest cosine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.llm.corpus import read_documents, texts
-from branchwise.llm.held_out import bounded_sample, held_out
+from branchwise.llm.corpus import read_documents, stored, texts
+from branchwise.llm.held_out import held_out
 from branchwise.llm.letters import letters, ngrams
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 #: Texts whose profiles are made in one matrix product.
 TEXTS_AT_ONCE = 256
+#: Trigrams whose vectors are in memory at one time.
+TRIGRAMS_AT_ONCE = 2048
 #: Letters from which a low cosine tells that a text is in no known language; shorter texts vary too much.
 LONG_TEXT = 200
 #: Held-out texts of a language from which its lowest cosines are known.
@@ -33,6 +36,13 @@ def _letter_vectors() -> np.ndarray:
     return np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (256, DIMENSIONS))
 
 
+@lru_cache(maxsize=1)
+def _placed_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors of all letters as the first, second and third of a trigram."""
+    single = _letter_vectors()
+    return np.roll(single, 2, 1), np.roll(single, 1, 1), single
+
+
 def profiles(batch: list[str]) -> np.ndarray:
     """One profile of length 1 per text; all zeros for a text without letters."""
     numbers = [letters(t) for t in batch]
@@ -40,9 +50,12 @@ def profiles(batch: list[str]) -> np.ndarray:
     codes, place = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
     counts = np.zeros((len(batch), len(codes)), np.float32)
     counts[np.repeat(np.arange(len(batch)), [len(c) for c, _ in found]), place] = np.concatenate([n for _, n in found])
-    single = _letter_vectors()
-    bound = np.roll(single, 2, 1)[codes >> 16] * np.roll(single, 1, 1)[codes >> 8 & 255] * single[codes & 255]
-    out = counts @ bound.astype(np.float32)
+    first, second, third = _placed_vectors()
+    out = np.zeros((len(batch), DIMENSIONS), np.float32)
+    for i in range(0, len(codes), TRIGRAMS_AT_ONCE):
+        some = codes[i : i + TRIGRAMS_AT_ONCE]
+        bound = first[some >> 16] * second[some >> 8 & 255] * third[some & 255]
+        out += counts[:, i : i + TRIGRAMS_AT_ONCE] @ bound.astype(np.float32)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -51,14 +64,12 @@ def _portions(texts: pd.Series) -> Iterator[list[str]]:
         yield texts.iloc[i : i + TEXTS_AT_ONCE].tolist()
 
 
-def learn_prototypes(docs: DataFrame, per_language: int = 4000) -> dict[str, np.ndarray]:
+def learn_prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
     """A prototype for each non-null ``lang`` of ``docs``, from ``text`` and ``lang`` alone.
 
-    About ``per_language`` documents of each language are used at most, so learning
-    costs the same for any corpus. Held-out documents are never used.
+    Every document counts, but for the held-out ones, which are never used.
     """
-    rows = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    sample = bounded_sample(rows, per_language, "lang").select("lang", "text")
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select("lang", "text")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -69,7 +80,7 @@ def learn_prototypes(docs: DataFrame, per_language: int = 4000) -> dict[str, np.
         for lang, total in sums.items():
             yield pd.DataFrame({"lang": lang, "dimension": np.arange(DIMENSIONS), "value": total})
 
-    parts = sample.mapInPandas(bundle, "lang string, dimension int, value double")
+    parts = stored(known.mapInPandas(bundle, "lang string, dimension int, value double"), "language-profiles")
     out: dict[str, np.ndarray] = {}
     # One row per language and dimension reaches the driver.
     for r in parts.groupBy("lang", "dimension").agg(F.sum("value").alias("value")).collect():
@@ -113,14 +124,14 @@ def _is_long() -> Column:
     return (F.length("text") >= LONG_TEXT) & (F.regexp_count("text", F.lit(r"\p{L}")) >= LONG_TEXT)
 
 
-def least_scores(docs: DataFrame, prototypes: dict[str, np.ndarray], per_language: int = 1000) -> dict[str, float]:
+def least_scores(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> dict[str, float]:
     """For each language the cosine below which a long text is not in it.
 
-    That is half of what 99 % of its long held-out texts reach. Languages with
+    That is half of what 99 % of all its long held-out texts reach. Languages with
     fewer than ``LEAST_TEXTS`` of those have no bound.
     """
-    rows = docs.select("doc_id", "lang", "text").where(F.col("lang").isin(list(prototypes)) & held_out() & _is_long())
-    scored = bounded_sample(rows, per_language, "lang").select("lang", _language_of("text", prototypes)["score"].alias("score"))
+    rows = docs.where(F.col("lang").isin(list(prototypes)) & held_out() & _is_long())
+    scored = stored(rows.select("lang", _language_of("text", prototypes)["score"].alias("score")), "language-scores")
     found = scored.groupBy("lang").agg(F.count("score").alias("n"), F.percentile_approx("score", 0.01).alias("low"))
     return {r["lang"]: r["low"] / 2 for r in found.where(F.col("n") >= LEAST_TEXTS).collect()}
 

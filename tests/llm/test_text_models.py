@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from branchwise.llm import language_id, sentence_pieces, token_counts, toxicity
+from branchwise.llm.held_out import held_out
 
 ODD = ["", " ", "  a  b", " \n\n b", "I'll we're 'r", "x<|endoftext|>y", "!<|endoftext|><|endoftext|>", "漢½² é\t😀", "a" * 500 + " " * 90]
 
@@ -62,6 +63,32 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language_id.identify(docs, {}).where("lang_pred != 'und'").isEmpty()
 
 
+def test_languages_are_learned_from_every_text(spark):
+    # One word each, so a prototype depends on how many texts have it.
+    docs = spark.range(13_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'tolo', 'krug') AS text", "'aa' AS lang")
+    learned = docs.where(~held_out())
+    counts = {r.text: r["count"] for r in learned.groupBy("text").count().collect()}
+    total = sum(n * language_id.profiles([text])[0].astype(float) for text, n in counts.items())
+    prototypes = language_id.learn_prototypes(docs)
+    assert np.allclose(prototypes["aa"], total / np.linalg.norm(total), atol=1e-7)
+
+
+def test_least_scores_come_from_every_held_out_text(spark):
+    draw = random.Random(4)
+    usual, rare = (" ".join(draw.choices(words, k=80)) for words in (["tolo", "mira", "sela"], ["krug", "wesch", "tronk"]))
+    rows = []
+    for n in range(8):
+        ids = [r.id for r in spark.range(n * 12_000, (n + 1) * 12_000).where(held_out("id")).collect()]
+        # Just over one text in a hundred is unlike the others; a part of the texts need not show it.
+        unlike = len(ids) // 100 + 2
+        rows += [(i, rare if k < unlike else usual, f"language {n}") for k, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    own = language_id.profiles([usual])[0]
+    lowest = max(float(language_id.profiles([rare])[0] @ own), 0)
+    found = language_id.least_scores(docs, {f"language {n}": own for n in range(8)})
+    assert found == {f"language {n}": pytest.approx(lowest / 2, abs=1e-6) for n in range(8)}
+
+
 def test_toxic_words_are_learned(spark):
     draw = random.Random(2)
     words = ["river", "stone", "cloud", "meadow", "window", "garden", "letter", "summer"]
