@@ -4,9 +4,12 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from branchwise.llm import language_id, sentence_pieces, token_counts, toxicity
+from branchwise.llm.corpus import stored
 from branchwise.llm.held_out import held_out
 
 ODD = ["", " ", "  a  b", " \n\n b", "I'll we're 'r", "x<|endoftext|>y", "!<|endoftext|><|endoftext|>", "漢½² é\t😀", "a" * 500 + " " * 90]
@@ -100,3 +103,11 @@ def test_toxic_words_are_learned(spark):
     assert all(scored[i].predicted == toxic for i, _, toxic in rows)
     assert 0 <= scored[900].score < 0.5
     assert toxicity.learn_toxicity(docs, labels.limit(0)).score("any text") < 0.5
+
+
+def test_python_gets_few_texts_at_a_time_when_a_table_is_stored(spark):
+    size = F.pandas_udf(lambda batch: pd.Series([len(batch)] * len(batch)), "long")
+    rows = spark.range(0, 5000, 1, 1)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert stored(rows.select(size("id").alias("n")), "batches").agg(F.max("n")).first()[0] == 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
