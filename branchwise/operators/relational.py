@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that a task folds in about 200 MB of memory.
+ROWS_PER_TASK = 250_000
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns a job needs."""
@@ -62,14 +65,15 @@ def row_digest(row: Column, columns: Sequence[str]) -> Column:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt by ``keys`` to as many tasks as the session's shuffles have.
+    """``df`` dealt by ``keys`` to tasks that get about ``ROWS_PER_TASK`` rows each, however large it is.
 
     Grouping by these keys, alone or with others, then needs no further shuffle. This suits rows that
     seldom repeat. Combined where they are read, they would fill memory and still all be shuffled.
     Adaptive execution would also merge the shares by their compressed size, and in memory they
-    take many times that.
+    take many times that. The rows are counted first: of a stored table, Parquet knows their number.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-df.count() // ROWS_PER_TASK)), *keys)
 
 
 def null_safe_join(

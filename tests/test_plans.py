@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from branchwise.operators import relational
 from branchwise.plans import activity, audits, kpis, overviews
 from branchwise.plans.load_changes import changed_rows
 from branchwise.plans.silver import typed
@@ -148,3 +149,9 @@ SPREAD_TABLES = {
 @pytest.mark.parametrize("report", SPREAD_TABLES)
 def test_rows_are_spread_before_they_are_folded_by_id(spark, data_root, report):
     assert plan_text(report(spark, f"{data_root}/sf0.001")).count("REPARTITION_BY_NUM") == SPREAD_TABLES[report]
+
+
+def test_larger_tables_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    assert relational.spread(spark.range(4950), "id").rdd.getNumPartitions() == 50
+    assert relational.spread(spark.range(10), "id").rdd.getNumPartitions() == 8
