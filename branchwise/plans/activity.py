@@ -3,8 +3,8 @@
 Re-delivered rows share an id and are identical, so each report first
 collapses them by grouping on (report keys, id), and the following
 roll-ups only see one row per id. The head-office branch holds a large
-share of all transactions; rows are dealt by id, or combined before they
-are dealt by branch, so no task receives a whole branch.
+share of all transactions; rows are dealt by id or by customer and month, or
+combined before they are dealt by branch, so no task receives a whole branch.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ DETRACTOR_MAX = 6
 
 
 def transaction_totals(transactions: DataFrame) -> DataFrame:
-    t = with_calendar(transactions, "transaction_date").where(F.col("fin_year").isNotNull())
-    t = spread(t.select(*MONTH_KEYS, "customer_id", "transaction_id", "amount", "charges"), "customer_id", "transaction_id")
+    t = with_calendar(transactions, "transaction_date").select(*MONTH_KEYS, "customer_id", "transaction_id", "amount", "charges")
+    # Dealt by customer and month, rows meet in one task both by id and by customer.
+    t = spread(t, *MONTH_KEYS, "customer_id").where(F.col("fin_year").isNotNull())
     per_id = t.groupBy(*MONTH_KEYS, "customer_id", "transaction_id").agg(
         F.max("amount").alias("amount"), F.max("charges").alias("charges")
     )

@@ -155,3 +155,8 @@ def test_larger_tables_are_spread_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
     assert relational.spread(spark.range(4950), "id").rdd.getNumPartitions() == 50
     assert relational.spread(spark.range(10), "id").rdd.getNumPartitions() == 8
+
+
+def test_transactions_are_dealt_by_customer_once(spark, data_root):
+    text = plan_text(activity.branch_monthly_scorecard(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"Arguments: hashpartitioning\([^)]*customer_id", text)) == 1
