@@ -131,6 +131,10 @@ def _cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else lines_left(t, r) for t, r in zip(texts, runs, strict=True)], dtype=object)
 
 
+# Otherwise Spark would cut each text twice, for a filter and for a column, with a second Python worker in every task.
+_cut = _cut.asNondeterministic()
+
+
 def _with_lines_left(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as ``doc``, its runs as ``gone`` and ``text_left``, which is null if no line is left."""
     run = F.struct("first_line", "n_lines", "copy_of_doc", "copy_of_line")

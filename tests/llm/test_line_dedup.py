@@ -53,6 +53,12 @@ def test_columns_may_have_any_name(spark, texts):
     assert {(r.text_left, r.gone == r.doc_id, r["a.b"]) for r in left.collect()} == {("own", True, "d")}
 
 
+def test_texts_are_cut_once(spark, texts):
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    plan = delete_runs(docs, repeated_runs(docs))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_time_grows_with_the_lines():
     def seconds(n):
         text = "\n".join(map(str, range(n)))
